@@ -41,8 +41,6 @@ from pyspark.sql import functions as F
 from minekit import workspace
 from minekit.functions.arrays import dot
 
-# Factor tables up to this many rows are broadcast to the join with the cells.
-BROADCAST_FACTOR_ROWS = 5_000_000
 # Ids generated per task when a declared shape is expanded into rows.
 IDS_PER_TASK = 1 << 20
 
@@ -92,8 +90,14 @@ def asymmetric_factors(shapes: DataFrame, rank: int = 2, count_col: str = "n_col
     return declared_ids(shapes, count_col).select("file", "id", feats.alias("features"))
 
 
-def _small(df: DataFrame, limit: int = BROADCAST_FACTOR_ROWS) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
+def _small(df: DataFrame) -> DataFrame:
+    """A factor table as a join side.
+
+    Factor tables are read back from storage, so the planner knows their
+    size and broadcasts them when they are under
+    ``spark.sql.autoBroadcastJoinThreshold``; larger ones are shuffle-joined.
+    """
+    return df
 
 
 # ----------------------------------------------------------------------------
@@ -134,15 +138,20 @@ def rmse_observed(ratings: DataFrame, u: DataFrame, v: DataFrame) -> DataFrame:
 
     The denominator ``L`` is the sum of ``n_lines`` over all cells
     (repeated lines and explicit zeros count); cells without ``n_lines``
-    count once.
+    count once.  One pass: every cell is joined with its two factors and a
+    single grouped aggregate sums both the squared errors and the lines.
     """
     lines = F.col("n_lines") if "n_lines" in ratings.columns else F.lit(1)
     base = ratings.select("file", "i", "j", "v", lines.alias("_lines"))
-    total = base.groupBy("file").agg(F.sum("_lines").alias("_L"))
-    pred = predict(base.where(F.col("v") != 0), u, v).join(base.select("file", "i", "j", "v"), ["file", "i", "j"])
-    sse = pred.groupBy("file").agg(F.sum((F.col("v") - F.col("prediction")) ** 2).alias("_sse"))
-    out = total.join(sse, "file", "left")
-    return out.select("file", F.sqrt(F.coalesce(F.col("_sse"), F.lit(0.0)) / F.col("_L")).alias("rmse"))
+    uu = u.select("file", F.col("id").alias("i"), F.col("features").alias("_u"))
+    vv = v.select("file", F.col("id").alias("j"), F.col("features").alias("_v"))
+    joined = base.join(uu, ["file", "i"], "left").join(vv, ["file", "j"], "left")
+    err = F.col("v") - dot(F.col("_u"), F.col("_v"))
+    sums = joined.groupBy("file").agg(
+        F.sum(F.when(F.col("v") != 0, err * err).otherwise(F.lit(0.0))).alias("_sse"),
+        F.sum("_lines").alias("_L"),
+    )
+    return sums.select("file", F.sqrt(F.col("_sse") / F.col("_L")).alias("rmse"))
 
 
 def gram_entries(factors: DataFrame, rank: int) -> list[Column]:

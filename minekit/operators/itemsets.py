@@ -352,11 +352,11 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     masks = multi.select(
         "items",
         F.col("support").alias("_sup_s"),
-        F.explode(F.sequence(F.lit(1), F.shiftleft(F.lit(1), F.size("items")) - 2)).alias("_mask"),
+        F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)).alias("_mask"),
     )
     split = masks.select(
-        F.filter("items", lambda x, i: F.shiftright("_mask", i).bitwiseAND(1) == 1).alias("antecedent"),
-        F.filter("items", lambda x, i: F.shiftright("_mask", i).bitwiseAND(1) == 0).alias("consequent"),
+        F.filter("items", lambda x, i: F.col("_mask").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0).alias("antecedent"),
+        F.filter("items", lambda x, i: F.col("_mask").bitwiseAND(F.pow(F.lit(2), i).cast("int")) == 0).alias("consequent"),
         "_sup_s",
     )
     sup_x = sets.select(F.col("items").alias("antecedent"), F.col("support").alias("_sup_x"))

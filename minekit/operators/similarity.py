@@ -130,34 +130,38 @@ def scored_candidates(
     family: str = "mod100",
     seed: int = 0,
     block_rows: int = BLOCK_ROWS,
+    carry_items: bool = True,
 ) -> DataFrame:
     """Candidate pairs of banded search with their exact Jaccard: ``(a, b, jaccard)``.
 
     Signatures, bands and pairs in one plan.  Each bucket row carries the
-    set and its signature; a pair is emitted only in the first band where
-    it collides (earlier bands are compared inside the row), so no
-    ``distinct`` is needed, and the Jaccard is computed on the joined row.
+    signature; a pair is emitted only in the first band where it collides
+    (earlier bands are compared inside the row), so no ``distinct`` is
+    needed.  With ``carry_items`` the sets ride along and the Jaccard is
+    computed on the joined row; without it (for large sets, which would be
+    copied once per band) the pairs are joined back to the sets instead.
     """
     rows = _rows_per_band(num_hashes, bands)
     signed = sets.select(
         "id",
         sorted_set(F.col("items")).alias("items"),
     ).withColumn("signature", signature_column(F.col("items"), num_hashes, family, seed))
+    carried = ["items", "signature"] if carry_items else ["signature"]
     buckets = signed.select(
         "id",
-        "items",
-        "signature",
+        *carried,
         F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"),
     ).withColumn("bucket", _band_slice(F.col("signature"), F.col("band"), rows))
-    pairs = pairs_sharing_key(
-        buckets, ["band", "bucket"], carry=["items", "signature"], block_rows=block_rows
-    )
+    pairs = pairs_sharing_key(buckets, ["band", "bucket"], carry=carried, block_rows=block_rows)
     first_shared = ~F.exists(
         F.sequence(F.lit(0), F.col("band")),
         lambda e: (e < F.col("band"))
         & (_band_slice(F.col("a_signature"), e, rows) == _band_slice(F.col("b_signature"), e, rows)),
     )
-    return pairs.where(first_shared).select("a", "b", jaccard(F.col("a_items"), F.col("b_items")).alias("jaccard"))
+    found = pairs.where(first_shared)
+    if carry_items:
+        return found.select("a", "b", jaccard(F.col("a_items"), F.col("b_items")).alias("jaccard"))
+    return jaccard_similarity(found.select("a", "b"), signed.select("id", "items"))
 
 
 def similar_sets(

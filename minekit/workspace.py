@@ -99,6 +99,12 @@ def numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(found)
 
 
+def numbered_dirs_any(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers n of all sub-folders ``<prefix><n>`` of ``path``, ascending."""
+    pattern = re.compile(rf"^{re.escape(prefix)}(\d+)$")
+    return sorted(int(m.group(1)) for m in (pattern.match(n) for n in list_dirs(spark, path)) if m)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and read it back.
 
