@@ -514,3 +514,201 @@ def feed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.groupBy("feed", "file").agg(
         F.count("*").alias("lines"), F.count("error").alias("rejected")
     )
+
+
+# ----------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect, tables as views by name).
+
+_INT = "'[+-]?[0-9]+'"
+
+CHECKOUT_BASKETS_SQL = """
+SELECT file, line_no, list_sort(list_distinct(string_split(line, ','))) AS items FROM basket_lines
+"""
+
+FREQUENT_CHECKOUT_ITEMS_SQL = """
+WITH b AS (SELECT list_distinct(string_split(line, ',')) AS items FROM basket_lines),
+n AS (SELECT count(*) AS n FROM basket_lines),
+c AS (SELECT item, count(*) AS support FROM (SELECT unnest(items) AS item FROM b) GROUP BY item)
+SELECT item, support FROM c, n WHERE support >= ceil(CAST(1 AS DOUBLE) / 256 * n)
+"""
+
+MATRIX_A_ENTRIES_SQL = f"""
+WITH p AS (SELECT file, line_no, string_split(line, ',') AS f FROM matrix_lines WHERE matrix = 'a')
+SELECT file, line_no, TRY_CAST(f[1] AS BIGINT) AS i, TRY_CAST(f[2] AS BIGINT) AS j, TRY_CAST(f[3] AS BIGINT) AS v
+FROM p
+WHERE len(f) >= 3
+  AND regexp_full_match(f[1], {_INT}) AND regexp_full_match(f[2], {_INT}) AND regexp_full_match(f[3], {_INT})
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+  AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+"""
+
+MATRIX_B_ENTRIES_SQL = MATRIX_A_ENTRIES_SQL.replace("matrix = 'a'", "matrix = 'b'")
+
+MATRIX_PARTIAL_PRODUCTS_SQL = f"""
+WITH a AS ({MATRIX_A_ENTRIES_SQL}), b AS ({MATRIX_B_ENTRIES_SQL})
+SELECT a.file AS a_file, a.line_no AS a_line_no, b.file AS b_file, b.line_no AS b_line_no,
+       a.i AS i, a.j AS k, b.j AS j, a.v * b.v AS v
+FROM a JOIN b ON a.j = b.i
+"""
+
+MATRIX_PRODUCT_SQL = f"""
+WITH a AS ({MATRIX_A_ENTRIES_SQL}), b AS ({MATRIX_B_ENTRIES_SQL})
+SELECT a.i AS i, b.j AS j, CAST(sum(a.v * b.v) AS BIGINT) AS v
+FROM a JOIN b ON a.j = b.i
+GROUP BY a.i, b.j
+"""
+
+RATING_CELLS_SQL = f"""
+WITH p AS (
+  SELECT l.file, l.line_no, string_split(l.line, ',') AS f, r.n_rows, r.n_cols
+  FROM rating_lines l JOIN rating_files r ON l.file = r.file
+), t AS (
+  SELECT file, line_no, n_rows, n_cols,
+         TRY_CAST(f[1] AS BIGINT) AS i, TRY_CAST(f[2] AS BIGINT) AS j, TRY_CAST(f[3] AS BIGINT) AS v
+  FROM p
+  WHERE len(f) = 3
+    AND regexp_full_match(f[1], {_INT}) AND regexp_full_match(f[2], {_INT}) AND regexp_full_match(f[3], {_INT})
+)
+SELECT file, i, j, CAST(arg_max(v, line_no) AS DOUBLE) AS v, count(*) AS n_lines
+FROM t
+WHERE i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL
+  AND i BETWEEN 1 AND n_rows AND j BETWEEN 1 AND n_cols
+GROUP BY file, i, j
+"""
+
+WATCH_SETS_SQL = f"""
+WITH p AS (SELECT file, line_no, string_split(line, ',') AS f FROM watch_lines),
+t AS (
+  SELECT file, line_no,
+         CASE WHEN regexp_full_match(substr(f[1], 2), {_INT}) THEN TRY_CAST(substr(f[1], 2) AS BIGINT) END AS id,
+         f[2:] AS items
+  FROM p
+), valid AS (
+  SELECT * FROM t
+  WHERE id IS NOT NULL AND len(items) >= 1
+    AND list_bool_and(list_transform(items, lambda x: regexp_full_match(trim(x), {_INT})
+                                               AND TRY_CAST(trim(x) AS BIGINT) IS NOT NULL))
+), ranked AS (
+  SELECT id, items, row_number() OVER (PARTITION BY id ORDER BY file DESC, line_no DESC) AS pos FROM valid
+)
+SELECT id, list_sort(list_distinct(items)) AS items FROM ranked WHERE pos = 1
+"""
+
+WATCH_SIGNATURES_SQL = f"""
+WITH sets AS ({WATCH_SETS_SQL})
+SELECT id, list_transform(range(20), lambda h: list_min(list_transform(items,
+         lambda x: (3 * (((CAST(trim(x) AS BIGINT) % 100) + 100) % 100) + 13 * h) % 100))) AS signature
+FROM sets
+"""
+
+WATCH_BAND_BUCKETS_SQL = f"""
+WITH sig AS ({WATCH_SIGNATURES_SQL})
+SELECT id, CAST(b AS INTEGER) AS band, signature[4 * b + 1 : 4 * b + 4] AS bucket
+FROM sig CROSS JOIN range(5) AS t(b)
+"""
+
+WATCH_CANDIDATE_PAIRS_SQL = f"""
+WITH bk AS ({WATCH_BAND_BUCKETS_SQL})
+SELECT DISTINCT x.id AS a, y.id AS b
+FROM bk x JOIN bk y ON x.band = y.band AND x.bucket = y.bucket AND x.id < y.id
+"""
+
+WATCH_PAIR_SIMILARITY_SQL = f"""
+WITH sets AS ({WATCH_SETS_SQL}), pairs AS ({WATCH_CANDIDATE_PAIRS_SQL})
+SELECT p.a AS a, p.b AS b,
+       CAST(len(list_intersect(x.items, y.items)) AS DOUBLE)
+         / (len(x.items) + len(y.items) - len(list_intersect(x.items, y.items))) AS jaccard
+FROM pairs p JOIN sets x ON p.a = x.id JOIN sets y ON p.b = y.id
+"""
+
+WATCH_TOP_NEIGHBORS_SQL = f"""
+WITH s AS ({WATCH_PAIR_SIMILARITY_SQL}),
+both_ways AS (SELECT a AS id, b AS neighbor, jaccard FROM s UNION ALL SELECT b AS id, a AS neighbor, jaccard FROM s),
+ranked AS (
+  SELECT id, neighbor, jaccard,
+         CAST(row_number() OVER (PARTITION BY id ORDER BY jaccard DESC, neighbor ASC) AS INTEGER) AS rank
+  FROM both_ways
+)
+SELECT id, neighbor, jaccard, rank FROM ranked WHERE rank <= 5
+"""
+
+WATCH_SIMILAR_SETS_SQL = f"""
+WITH top AS ({WATCH_TOP_NEIGHBORS_SQL})
+SELECT id, list_sort(list(neighbor)) AS neighbors FROM top GROUP BY id
+"""
+
+WATCH_BUCKET_SIZES_SQL = f"""
+WITH bk AS ({WATCH_BAND_BUCKETS_SQL})
+SELECT band, bucket, count(*) AS n_ids, count(*) * (count(*) - 1) // 2 AS n_pairs
+FROM bk GROUP BY band, bucket
+"""
+
+WATCH_EXACT_NEIGHBORS_SQL = f"""
+WITH sets AS ({WATCH_SETS_SQL}),
+postings AS (SELECT id, len(items) AS n, unnest(items) AS item FROM sets),
+shared AS (
+  SELECT x.id AS a, y.id AS b, any_value(x.n) AS na, any_value(y.n) AS nb, count(*) AS inter
+  FROM postings x JOIN postings y ON x.item = y.item AND x.id < y.id
+  GROUP BY x.id, y.id
+),
+scored AS (SELECT a, b, CAST(inter AS DOUBLE) / (na + nb - inter) AS jaccard FROM shared),
+both_ways AS (SELECT a AS id, b AS neighbor, jaccard FROM scored UNION ALL SELECT b, a, jaccard FROM scored),
+ranked AS (
+  SELECT id, neighbor, jaccard,
+         CAST(row_number() OVER (PARTITION BY id ORDER BY jaccard DESC, neighbor ASC) AS INTEGER) AS rank
+  FROM both_ways
+)
+SELECT id, neighbor, jaccard, rank FROM ranked WHERE rank <= 5
+"""
+
+RATING_INITIAL_FACTORS_SQL = """
+SELECT file, 'u' AS side, unnest(range(1, n_rows + 1)) AS id, [1.0, 1.0]::DOUBLE[] AS features FROM rating_files
+UNION ALL
+SELECT file, 'v' AS side, unnest(range(1, n_cols + 1)) AS id, [1.0, 1.0]::DOUBLE[] AS features FROM rating_files
+"""
+
+RATING_RIDGE_GRAM_SQL = """
+WITH y AS (SELECT file, n_cols AS m, unnest(range(1, n_cols + 1)) AS j FROM rating_files),
+v AS (SELECT file, m, 1 + ((j * 1) % 7) / 8.0 AS y1, 1 + ((j * 2) % 7) / 8.0 AS y2 FROM y),
+g AS (SELECT file, any_value(m) AS m, sum(y1 * y1) AS g11, sum(y1 * y2) AS g12, sum(y2 * y2) AS g22
+      FROM v GROUP BY file)
+SELECT file, 1 AS p, 1 AS q, CAST(g11 + 0.01 * m AS DOUBLE) AS v FROM g
+UNION ALL SELECT file, 1, 2, CAST(g12 AS DOUBLE) FROM g
+UNION ALL SELECT file, 2, 1, CAST(g12 AS DOUBLE) FROM g
+UNION ALL SELECT file, 2, 2, CAST(g22 + 0.01 * m AS DOUBLE) FROM g
+"""
+
+FEED_LINE_AUDIT_SQL = f"""
+WITH watch AS (
+  SELECT 'watch_lines' AS feed, file, line_no, string_split(line, ',') AS f FROM watch_lines
+), watch_flag AS (
+  SELECT feed, file,
+         NOT (regexp_full_match(substr(f[1], 2), {_INT}) AND TRY_CAST(substr(f[1], 2) AS BIGINT) IS NOT NULL
+              AND len(f) >= 2
+              AND list_bool_and(list_transform(f[2:], lambda x: regexp_full_match(trim(x), {_INT})
+                                                        AND TRY_CAST(trim(x) AS BIGINT) IS NOT NULL))) AS bad
+  FROM watch
+), basket_flag AS (
+  SELECT 'basket_lines' AS feed, file, false AS bad FROM basket_lines
+), matrix_flag AS (
+  SELECT 'matrix_lines' AS feed, file,
+         NOT (len(f) >= 3 AND regexp_full_match(f[1], {_INT}) AND regexp_full_match(f[2], {_INT})
+              AND regexp_full_match(f[3], {_INT}) AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+              AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL) AS bad
+  FROM (SELECT file, string_split(line, ',') AS f FROM matrix_lines)
+), rating_flag AS (
+  SELECT 'rating_lines' AS feed, l.file AS file,
+         NOT coalesce(len(f) = 3 AND regexp_full_match(f[1], {_INT}) AND regexp_full_match(f[2], {_INT})
+              AND regexp_full_match(f[3], {_INT})
+              AND TRY_CAST(f[1] AS BIGINT) BETWEEN 1 AND r.n_rows
+              AND TRY_CAST(f[2] AS BIGINT) BETWEEN 1 AND r.n_cols
+              AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL, false) AS bad
+  FROM (SELECT file, string_split(line, ',') AS f FROM rating_lines) l
+  LEFT JOIN rating_files r ON l.file = r.file
+), flagged AS (
+  SELECT * FROM watch_flag UNION ALL SELECT * FROM basket_flag
+  UNION ALL SELECT * FROM matrix_flag UNION ALL SELECT * FROM rating_flag
+)
+SELECT feed, file, count(*) AS lines, CAST(sum(CASE WHEN bad THEN 1 ELSE 0 END) AS BIGINT) AS rejected
+FROM flagged GROUP BY feed, file
+"""

@@ -123,3 +123,49 @@ def customer_part_als_trace(spark: SparkSession, data_dir: str, rank: int = 2, i
     run = _run_dir(spark, "customer_part_als_trace", data_dir, rank=rank, iterations=iterations)
     _, _, trace = fz.als(cells, shape, rank, iterations, state_dir=run)
     return trace.select("iteration", "rmse")
+
+
+# ----------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect, tables as views by name).
+
+BRAND_BASKETS_SQL = """
+SELECT l_orderkey, list_sort(list_distinct(list(p_brand))) AS items
+FROM lineitem JOIN part ON l_partkey = p_partkey
+WHERE p_brand IS NOT NULL
+GROUP BY l_orderkey
+"""
+
+CUSTOMER_PART_SETS_SQL = """
+SELECT o_custkey AS id, list_sort(list_distinct(list(CAST(l_partkey AS VARCHAR)))) AS items
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL
+GROUP BY o_custkey
+"""
+
+CUSTOMER_PART_MATRIX_SQL = """
+SELECT o_custkey AS i, l_partkey AS j, CAST(sum(l_quantity) AS BIGINT) AS v
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND l_quantity IS NOT NULL
+GROUP BY o_custkey, l_partkey
+"""
+
+PART_NATION_MATRIX_SQL = """
+SELECT l_partkey AS i, s_nationkey AS j, count(*) AS v
+FROM lineitem JOIN supplier ON l_suppkey = s_suppkey
+WHERE l_partkey IS NOT NULL AND s_nationkey IS NOT NULL
+GROUP BY l_partkey, s_nationkey
+"""
+
+CUSTOMER_NATION_PRODUCT_SQL = f"""
+WITH a AS ({CUSTOMER_PART_MATRIX_SQL}), b AS ({PART_NATION_MATRIX_SQL})
+SELECT a.i AS i, b.j AS j, CAST(sum(a.v * b.v) AS BIGINT) AS v
+FROM a JOIN b ON a.j = b.i
+GROUP BY a.i, b.j
+"""
+
+CUSTOMER_PART_RATINGS_SQL = """
+SELECT o_custkey + 1 AS i, l_partkey + 1 AS j, CAST(max(ceil(l_quantity / 10)) AS DOUBLE) AS v
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND l_quantity IS NOT NULL
+GROUP BY o_custkey, l_partkey
+"""

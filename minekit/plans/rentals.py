@@ -293,3 +293,51 @@ def top_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> Da
     return picked.select(
         "member_id", F.col("rank").cast("int"), "film_id", (F.col("_film_score") + F.col("_b")).alias("score")
     )
+
+
+# ----------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect, tables as views by name).
+
+CURRENT_RATINGS_SQL = """
+WITH events AS (
+  SELECT DISTINCT rating_id, member_id, film_id, stars, rated_at, ingested_at FROM ratings
+), ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY member_id, film_id
+                            ORDER BY rated_at DESC, ingested_at DESC, rating_id DESC) AS pos,
+         count(*) OVER (PARTITION BY member_id, film_id) AS n_events
+  FROM events
+)
+SELECT member_id, film_id, stars, rated_at, rating_id, n_events FROM ranked WHERE pos = 1
+"""
+
+RATING_MATRIX_SQL = f"""
+WITH cur AS ({CURRENT_RATINGS_SQL}),
+numbered AS (SELECT member_id, row_number() OVER (ORDER BY member_id) AS i FROM members)
+SELECT n.i AS i, c.film_id AS j, CAST(c.stars AS DOUBLE) AS v, c.member_id AS member_id
+FROM cur c JOIN numbered n ON c.member_id = n.member_id
+WHERE c.stars IS NOT NULL AND c.film_id IN (SELECT film_id FROM films)
+"""
+
+MEMBER_WATCH_SETS_SQL = f"""
+WITH cur AS ({CURRENT_RATINGS_SQL})
+SELECT member_id AS id, list_sort(list_distinct(list(CAST(film_id AS VARCHAR)))) AS items
+FROM cur WHERE stars IS NOT NULL
+GROUP BY member_id
+"""
+
+FILM_COOCCURRENCE_SQL = f"""
+WITH x AS (SELECT i, j FROM ({RATING_MATRIX_SQL}))
+SELECT a.j AS film_a, b.j AS film_b, count(*) AS members
+FROM x a JOIN x b ON a.i = b.i
+GROUP BY a.j, b.j
+"""
+
+MEMBER_GENRE_AFFINITY_SQL = f"""
+WITH x AS ({RATING_MATRIX_SQL}),
+g AS (SELECT DISTINCT film_id, unnest(genres) AS genre FROM films)
+SELECT x.member_id AS member_id, g.genre AS genre, sum(x.v) AS stars_sum, count(*) AS n_films
+FROM x JOIN g ON x.j = g.film_id
+WHERE g.genre IS NOT NULL
+GROUP BY x.member_id, g.genre
+"""
