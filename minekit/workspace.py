@@ -51,6 +51,9 @@ def _code_version() -> str:
 
 
 CODE_VERSION = _code_version()
+# Session setting that separates runs which must not share stored state
+# (for example two timed runs of the same job on the same data).
+RUN_TAG = "spark.minekit.run.tag"
 
 
 def job_dir(spark: SparkSession, job: str, **identity) -> str:
@@ -59,7 +62,8 @@ def job_dir(spark: SparkSession, job: str, **identity) -> str:
     Two runs with the same identity (input folder, parameters and library
     version) share the folder, which is what lets a stopped run resume.
     """
-    identity = {**identity, "_code": CODE_VERSION}
+    tag = spark.conf.get(RUN_TAG, "")
+    identity = {**identity, "_code": CODE_VERSION, "_tag": tag}
     digest = hashlib.sha1(json.dumps(identity, sort_keys=True, default=str).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/minekit/{job}/{digest}"
 
