@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from minekit import workspace
 from minekit.functions.arrays import sorted_set
+from minekit.operators.pairs import spread
 
 # Largest table (rows) broadcast to every task as a join side.
 BROADCAST_ROWS = 2_000_000
@@ -217,7 +218,7 @@ def _levelwise(
             break
         nxt = k + 1
         if not done(nxt):
-            frontier = spark.read.parquet(level_path(k, "frontier"))
+            frontier = spread(spark.read.parquet(level_path(k, "frontier")))
             grown = frontier.select(
                 "_grp", "items", F.posexplode("tail").alias("_pos", "_item"), "tail"
             ).select(

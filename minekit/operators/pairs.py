@@ -17,6 +17,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+def shuffle_parts(df: DataFrame) -> int:
+    """The session's shuffle partition count."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the shuffle width.
+
+    Signatures and pair enumeration cost far more per row than reading, so
+    a small input read as one split would put all of that work on one task.
+    Inputs that already have many partitions are left as they are.
+    """
+    parts = shuffle_parts(df)
+    return df.repartition(parts) if df.rdd.getNumPartitions() < parts else df
+
+
 # Members per block of one key; a task compares at most about this many
 # members per side.
 BLOCK_ROWS = 2048
@@ -62,6 +79,11 @@ def pairs_sharing_key(
         F.col("_id").alias("_r"),
         *[F.col(f"_c_{c}").alias(f"_r_{c}") for c in carry],
     )
+    # A fixed partition count keeps adaptive execution from packing the
+    # (small in bytes, large in pairs) block join into a few tasks.
+    parts = shuffle_parts(rows)
+    left = left.repartition(parts, *keys, "_lo", "_hi")
+    right = right.repartition(parts, *keys, "_lo", "_hi")
     joined = left.join(right, [*keys, "_lo", "_hi"]).where(
         (F.col("_l") != F.col("_r")) & ((F.col("_lo") < F.col("_hi")) | (F.col("_l") < F.col("_r")))
     )

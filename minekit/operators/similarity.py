@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from minekit.functions.arrays import jaccard, sorted_set
 from minekit.functions.parsing import trimmed_long
-from minekit.operators.pairs import BLOCK_ROWS, pairs_sharing_key
+from minekit.operators.pairs import BLOCK_ROWS, pairs_sharing_key, spread
 
 # The fixed family: h_k(x) = (A*x + B*k) mod P for hash position k.
 FIXED_A, FIXED_B, FIXED_P = 3, 13, 100
@@ -142,7 +142,7 @@ def scored_candidates(
     copied once per band) the pairs are joined back to the sets instead.
     """
     rows = _rows_per_band(num_hashes, bands)
-    signed = sets.select(
+    signed = spread(sets).select(
         "id",
         sorted_set(F.col("items")).alias("items"),
     ).withColumn("signature", signature_column(F.col("items"), num_hashes, family, seed))
@@ -192,7 +192,7 @@ def exact_neighbors(sets: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -
     counted per pair with map-side partial aggregation.  Pairs with
     Jaccard 0 are not listed.
     """
-    sized = sets.select("id", sorted_set(F.col("items")).alias("items")).withColumn("n", F.size("items"))
+    sized = spread(sets).select("id", sorted_set(F.col("items")).alias("items")).withColumn("n", F.size("items"))
     postings = sized.select(F.explode("items").alias("item"), "id", "n")
     pairs = pairs_sharing_key(postings, ["item"], carry=["n"], block_rows=block_rows)
     inter = pairs.groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("_inter"))
