@@ -34,8 +34,8 @@ from minekit.operators.pairs import BLOCK_ROWS, pairs_sharing_key, spread
 FIXED_A, FIXED_B, FIXED_P = 3, 13, 100
 
 
-def _fixed_family(items: Column, num_hashes: int) -> Column:
-    residues = F.transform(items, lambda x: F.pmod(trimmed_long(x), F.lit(FIXED_P)))
+def _fixed_family(residues: Column, num_hashes: int) -> Column:
+    """Signature from the items' residues ``x mod 100`` (an array column)."""
     return F.transform(
         F.sequence(F.lit(0), F.lit(num_hashes - 1)),
         lambda h: F.array_min(
@@ -44,22 +44,44 @@ def _fixed_family(items: Column, num_hashes: int) -> Column:
     )
 
 
+def _seed_of(seed: int, position: Column) -> Column:
+    """The 64-bit seed of one hash position of the seeded family."""
+    return F.lit(seed).cast("bigint") * F.lit(1_000_003).cast("bigint") + position.cast("bigint")
+
+
 def _seeded_family(items: Column, num_hashes: int, seed: int) -> Column:
     return F.transform(
         F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-        lambda h: F.array_min(F.transform(items, lambda x: F.xxhash64(F.lit(seed) * 1_000_003 + h, x))),
+        lambda h: F.array_min(F.transform(items, lambda x: F.xxhash64(_seed_of(seed, h), x))),
     )
 
 
-def signature_column(items: Column, num_hashes: int = 20, family: str = "mod100", seed: int = 0) -> Column:
-    """The MinHash signature of a set of item texts as ``ARRAY<BIGINT>``."""
+def _check_family(num_hashes: int, family: str) -> None:
     if num_hashes < 1:
         raise ValueError("num_hashes must be positive")
+    if family not in ("mod100", "seeded"):
+        raise ValueError(f"unknown hash family {family!r}; use 'mod100' or 'seeded'")
+
+
+def with_signature(
+    df: DataFrame,
+    num_hashes: int = 20,
+    family: str = "mod100",
+    seed: int = 0,
+    items: str = "items",
+    out: str = "signature",
+) -> DataFrame:
+    """``df`` plus the MinHash signature (``ARRAY<BIGINT>``) of its ``items`` column.
+
+    For the fixed family the items' residues are computed once in their own
+    projection; the signature's per-position lambdas then read that column
+    instead of re-parsing every item for every hash position.
+    """
+    _check_family(num_hashes, family)
     if family == "mod100":
-        return _fixed_family(items, num_hashes)
-    if family == "seeded":
-        return _seeded_family(items, num_hashes, seed)
-    raise ValueError(f"unknown hash family {family!r}; use 'mod100' or 'seeded'")
+        staged = df.withColumn("_res", F.transform(F.col(items), lambda x: F.pmod(trimmed_long(x), F.lit(FIXED_P))))
+        return staged.withColumn(out, _fixed_family(F.col("_res"), num_hashes)).drop("_res")
+    return df.withColumn(out, _seeded_family(F.col(items), num_hashes, seed))
 
 
 def minhash_signatures(sets: DataFrame, num_hashes: int = 20, family: str = "mod100", seed: int = 0) -> DataFrame:
@@ -67,7 +89,7 @@ def minhash_signatures(sets: DataFrame, num_hashes: int = 20, family: str = "mod
 
     Pure column expressions; no shuffle.
     """
-    return sets.select("id", signature_column(F.col("items"), num_hashes, family, seed).alias("signature"))
+    return with_signature(sets.select("id", "items"), num_hashes, family, seed).select("id", "signature")
 
 
 def _rows_per_band(num_hashes: int, bands: int) -> int:
@@ -142,10 +164,9 @@ def scored_candidates(
     copied once per band) the pairs are joined back to the sets instead.
     """
     rows = _rows_per_band(num_hashes, bands)
-    signed = spread(sets).select(
-        "id",
-        sorted_set(F.col("items")).alias("items"),
-    ).withColumn("signature", signature_column(F.col("items"), num_hashes, family, seed))
+    signed = with_signature(
+        spread(sets).select("id", sorted_set(F.col("items")).alias("items")), num_hashes, family, seed
+    )
     carried = ["items", "signature"] if carry_items else ["signature"]
     buckets = signed.select(
         "id",
@@ -229,9 +250,7 @@ def minhash_estimates(
     The estimate is the share of ``num_hashes`` seeded hash positions where
     the two sets' minima agree; identical sets always give 1.
     """
-    signed = sets.select(
-        "id", sorted_set(F.col("items")).alias("items")
-    ).withColumn("signature", signature_column(F.col("items"), num_hashes, "seeded", seed))
+    signed = with_signature(sets.select("id", sorted_set(F.col("items")).alias("items")), num_hashes, "seeded", seed)
     left = signed.select(F.col("id").alias("a"), F.col("items").alias("_ia"), F.col("signature").alias("_sa"))
     right = signed.select(F.col("id").alias("b"), F.col("items").alias("_ib"), F.col("signature").alias("_sb"))
     joined = pairs.select("a", "b").join(left, "a").join(right, "b")
@@ -243,33 +262,42 @@ def minhash_estimates(
 
 
 def _item_hashes(item: Column, num_hashes: int, family: str, seed: int) -> Column:
-    """The ``num_hashes`` hash values of one item (a signature of a one-item set)."""
-    return signature_column(F.array(item), num_hashes, family, seed)
+    """The ``num_hashes`` hash values of one item, as plain column expressions.
 
+    No lambda is involved, so the whole array is generated code.
+    """
+    if family == "mod100":
+        x = F.pmod(trimmed_long(item), F.lit(FIXED_P))
+        values = [F.pmod(F.lit(FIXED_A) * x + F.lit(FIXED_B * h), F.lit(FIXED_P)).cast("bigint") for h in range(num_hashes)]
+    elif family == "seeded":
+        values = [F.xxhash64(_seed_of(seed, F.lit(h)), item) for h in range(num_hashes)]
+    else:
+        raise ValueError(f"unknown hash family {family!r}; use 'mod100' or 'seeded'")
+    return F.array(*values)
 
-def similar_sets_from_postings(
+
+def scored_candidates_from_postings(
     postings: DataFrame,
     num_hashes: int = 20,
     bands: int = 5,
-    k: int = 5,
     family: str = "mod100",
     seed: int = 0,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Banded search over sets given as postings ``(id, item)``: ``(id, neighbors)``.
-
-    The same search as :func:`similar_sets` for sets too large to hold in
-    one row.  Signatures are per-position ``min`` aggregates over the
-    postings (partial aggregation, so a huge set costs one partial row per
-    map task).  Candidate pairs come from the band buckets; their
-    intersections are counted by joining each pair with the postings of
-    one side and probing the postings of the other, so no set is ever
-    collected.  Pairs that share no item keep Jaccard 0.
+    """Candidate pairs ``(a, b, jaccard)`` of banded search over postings ``(id, item)``.
+
+    For sets too large to hold in one row.  Signatures are per-position
+    ``min`` aggregates over the postings (partial aggregation, so a huge
+    set costs one partial row per map task).  Candidate pairs come from the
+    band buckets, kept in the first band they share; their intersections
+    are counted by joining each pair with the postings of one side and
+    probing the postings of the other, so no set is ever collected.  Pairs
+    that share no item keep Jaccard 0.
     """
     rows = _rows_per_band(num_hashes, bands)
-    p = postings.select("id", "item").distinct()
+    p = spread(postings.select("id", "item").distinct())
     hashed = p.select("id", _item_hashes(F.col("item"), num_hashes, family, seed).alias("_h"))
-    sigs = hashed.groupBy("id").agg(*[F.min(F.get(F.col("_h"), h)).alias(f"_m{h}") for h in range(num_hashes)])
+    sigs = hashed.groupBy("id").agg(*[F.min(F.col("_h")[h]).alias(f"_m{h}") for h in range(num_hashes)])
     sigs = sigs.select("id", F.array(*[F.col(f"_m{h}") for h in range(num_hashes)]).alias("signature"))
     buckets = sigs.select(
         "id", "signature", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
@@ -285,18 +313,34 @@ def similar_sets_from_postings(
     side_a = cands.join(p.select(F.col("id").alias("a"), "item"), "a")
     shared = side_a.join(p.select(F.col("id").alias("b"), "item"), ["b", "item"], "left_semi")
     inter = shared.groupBy("a", "b").agg(F.count("*").alias("_inter"))
-    scored = (
+    both = F.coalesce(F.col("_inter"), F.lit(0))
+    return (
         cands.join(inter, ["a", "b"], "left")
         .join(sizes.select(F.col("id").alias("a"), F.col("_n").alias("_na")), "a")
         .join(sizes.select(F.col("id").alias("b"), F.col("_n").alias("_nb")), "b")
-        .select(
-            "a",
-            "b",
-            (
-                F.coalesce(F.col("_inter"), F.lit(0)).cast("double")
-                / (F.col("_na") + F.col("_nb") - F.coalesce(F.col("_inter"), F.lit(0))).cast("double")
-            ).alias("jaccard"),
-        )
+        .select("a", "b", (both.cast("double") / (F.col("_na") + F.col("_nb") - both).cast("double")).alias("jaccard"))
     )
+
+
+def similar_sets_from_postings(
+    postings: DataFrame,
+    num_hashes: int = 20,
+    bands: int = 5,
+    k: int = 5,
+    family: str = "mod100",
+    seed: int = 0,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Banded search over sets given as postings ``(id, item)``: ``(id, neighbors)``.
+
+    The same search as :func:`similar_sets` for sets too large to hold in
+    one row.  Signatures are per-position ``min`` aggregates over the
+    postings (partial aggregation, so a huge set costs one partial row per
+    map task).  Candidate pairs come from the band buckets; their
+    intersections are counted by joining each pair with the postings of
+    one side and probing the postings of the other, so no set is ever
+    collected.  Pairs that share no item keep Jaccard 0.
+    """
+    scored = scored_candidates_from_postings(postings, num_hashes, bands, family, seed, block_rows)
     chosen = top_k_neighbors(scored, k)
     return chosen.groupBy("id").agg(F.array_sort(F.collect_list("neighbor")).alias("neighbors"))

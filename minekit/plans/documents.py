@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minekit.operators import similarity as sim
@@ -15,20 +15,24 @@ NUM_HASHES, BANDS = 100, 20
 MIN_JACCARD = 0.8
 
 
-def word_shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Distinct sequences of ``width`` consecutive words (runs of non-white-space).
+def with_shingles(df: DataFrame, text: str = "text", out: str = "shingles", width: int = SHINGLE_WORDS) -> DataFrame:
+    """``df`` plus the distinct sequences of ``width`` consecutive words of ``text``.
 
-    A text of 1 to ``width - 1`` words is one shingle; an empty text has none.
-    Words are compared exactly; a shingle is its words joined by one space,
-    which is unambiguous because words hold no white space.
+    Words are maximal runs of non-white-space characters, compared exactly.
+    A text of 1 to ``width - 1`` words is one shingle; an empty or null
+    text has none.  A shingle is its words joined by one space, which is
+    unambiguous because words hold no white space.  The words are split in
+    their own projection, so the per-shingle lambda reads a column instead
+    of splitting the text again for every shingle.
     """
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?U)\S+"), 0)
-    n = F.size(words)
+    staged = df.withColumn("_words", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"(?U)\S+"), 0))
+    n = F.size("_words")
     windows = F.transform(
         F.sequence(F.lit(0), F.greatest(n - width, F.lit(0))),
-        lambda i: F.array_join(F.slice(words, i + 1, width), " "),
+        lambda i: F.array_join(F.slice(F.col("_words"), i + 1, width), " "),
     )
-    return F.when(n == 0, F.array().cast("array<string>")).otherwise(F.array_distinct(windows))
+    shingles = F.when(n == 0, F.array().cast("array<string>")).otherwise(F.array_distinct(windows))
+    return staged.withColumn(out, shingles).drop("_words")
 
 
 def near_duplicate_documents(
@@ -36,15 +40,19 @@ def near_duplicate_documents(
 ) -> DataFrame:
     """``(doc_a, doc_b, jaccard)`` for document pairs whose shingle sets have Jaccard >= ``min_jaccard``.
 
-    Pairs are found by seeded MinHash banding over the shingle sets (only
-    the signatures travel through the bucket join) and confirmed with the
-    exact Jaccard of the shingle sets.
+    The shingle sets are kept as postings ``(doc, shingle)``, so a long
+    document never travels as one array.  Pairs are found by seeded MinHash
+    banding (signatures are per-position minimum aggregates over the
+    postings) and confirmed with the exact Jaccard of the shingle sets,
+    counted by a join of the candidate pairs with the postings.
     """
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    sets = docs.select(F.col("doc_id").alias("id"), word_shingles(F.col("text")).alias("items")).where(
-        F.size("items") > 0
-    )
-    scored = sim.scored_candidates(sets, NUM_HASHES, BANDS, "seeded", seed, carry_items=False)
+    # explode_outer (then dropping the null of an empty set) keeps the
+    # optimizer from pushing a size filter, which would repeat the shingle
+    # computation, below the projection that computes the shingles once.
+    shingled = with_shingles(docs).select(F.col("doc_id").alias("id"), F.explode_outer("shingles").alias("item"))
+    postings = shingled.where(F.col("item").isNotNull())
+    scored = sim.scored_candidates_from_postings(postings, NUM_HASHES, BANDS, "seeded", seed)
     return scored.where(F.col("jaccard") >= F.lit(min_jaccard)).select(
         F.col("a").alias("doc_a"), F.col("b").alias("doc_b"), "jaccard"
     )
