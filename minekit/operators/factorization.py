@@ -306,6 +306,12 @@ def _iterate(
     return u, v, trace_all
 
 
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    if not workspace.is_complete(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _store_ratings(spark: SparkSession, ratings: DataFrame, state_dir: str) -> DataFrame:
     path = f"{state_dir}/ratings"
     if not workspace.is_complete(spark, path):
@@ -422,8 +428,10 @@ def als(
     state_dir = _state(spark, state_dir, "als")
     cells = _store_ratings(spark, ratings, state_dir)
     shape = shapes.select("file", "n_rows", "n_cols")
-    rows = declared_ids(shape, "n_rows").join(shape, "file")
-    cols = declared_ids(shape, "n_cols").join(shape, "file")
+    # The declared ids of both sides are expanded once and stored; every
+    # update reads them instead of regenerating the ranges.
+    rows = _stored(spark, declared_ids(shape, "n_rows").join(shape, "file"), f"{state_dir}/rows")
+    cols = _stored(spark, declared_ids(shape, "n_cols").join(shape, "file"), f"{state_dir}/cols")
     if init == "ones":
         ones = F.array_repeat(F.lit(1.0), rank)
         v0 = cols.select("file", "id", ones.alias("features"))
