@@ -89,7 +89,7 @@ def matrix_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(f"{run}/quarantine")
     product = mx.matmul(src.read_matrix(lines, "a"), src.read_matrix(lines, "b"))
     stored = workspace.write_table(product, f"{run}/product")
-    sinks.write_matrix(stored, f"{run}/output")
+    sinks.write_matrix(stored, f"{run}/output", mode="overwrite")
     return stored
 
 
@@ -177,7 +177,7 @@ def frequent_itemsets_job(
     if not workspace.is_complete(spark, f"{run}/itemsets"):
         found = its.frequent_itemsets(_baskets(spark, data_dir), s, method=method, state_dir=f"{run}/work")
         workspace.write_table(found, f"{run}/itemsets")
-        sinks.write_itemsets(spark.read.parquet(f"{run}/itemsets"), f"{run}/output")
+        sinks.write_itemsets(spark.read.parquet(f"{run}/itemsets"), f"{run}/output", mode="overwrite")
     return spark.read.parquet(f"{run}/itemsets")
 
 
@@ -266,7 +266,7 @@ def similar_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _quarantine(src.parse_watch_lines(lines), f"{run}/quarantine")
         found = sim.similar_sets(src.read_item_sets(lines), 20, 5, 5, "mod100")
         workspace.write_table(found, f"{run}/neighbors")
-        sinks.write_neighbors(spark.read.parquet(f"{run}/neighbors"), f"{run}/output")
+        sinks.write_neighbors(spark.read.parquet(f"{run}/neighbors"), f"{run}/output", mode="overwrite")
     return spark.read.parquet(f"{run}/neighbors")
 
 
@@ -458,7 +458,7 @@ def _trace_job(spark: SparkSession, data_dir: str, job: str, method: str, rank:
     else:
         _, _, trace = fz.uv_decompose(cells, shapes, rank, iterations, state_dir=f"{run}/state")
     trace = workspace.write_table(trace, f"{run}/trace")
-    sinks.write_rmse_trace(trace, f"{run}/output")
+    sinks.write_rmse_trace(trace, f"{run}/output", mode="overwrite")
     return trace
 
 

@@ -1,8 +1,10 @@
 """Writers of the text outputs.
 
-Each writer replaces its output folder and returns the lines it wrote, read
-back from storage with their position, so a caller can check what landed
-on disk without holding it in the driver.
+Each writer returns the lines it wrote, read back from storage with their
+position, so a caller can check what landed on disk without holding it in
+the driver.  A writer never removes an existing folder unless the caller
+asks for ``mode="overwrite"``; the jobs do so only for output folders they
+derive themselves.
 """
 
 from __future__ import annotations
@@ -14,30 +16,30 @@ from minekit.functions.text import csv_row
 from minekit.sources.text import read_text_lines
 
 
-def write_matrix(product: DataFrame, path: str) -> DataFrame:
+def write_matrix(product: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``(i, j, v)`` rows as text lines ``i,j<TAB>v``; line order is not promised.
 
     The write is one task per partition of ``product``; no sort.  Returns
     the written lines as ``(line)``.
     """
     lines = product.select(F.format_string("%d,%d\t%d", "i", "j", "v").alias("value"))
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode(mode).text(path)
     return product.sparkSession.read.text(path).select(F.col("value").alias("line"))
 
 
-def _write_sorted_single_file(lines: DataFrame, path: str, line_sep: str) -> DataFrame:
+def _write_sorted_single_file(lines: DataFrame, path: str, line_sep: str, mode: str) -> DataFrame:
     """Write an already sorted one-column frame as one text file, order kept.
 
     The sort runs range-partitioned on many tasks; ``coalesce(1)`` then
     concatenates the sorted partitions in order while writing, so only the
     final byte stream passes through one task.
     """
-    lines.coalesce(1).write.mode("overwrite").option("lineSep", line_sep).text(path)
+    lines.coalesce(1).write.mode(mode).option("lineSep", line_sep).text(path)
     written = read_text_lines(lines.sparkSession, path)
     return written.select(F.col("line_no").alias("position"), "line")
 
 
-def write_itemsets(itemsets: DataFrame, path: str) -> DataFrame:
+def write_itemsets(itemsets: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write item sets as one CSV file without counts.
 
     Items are sorted within a row; rows are sorted as lists of strings
@@ -46,10 +48,10 @@ def write_itemsets(itemsets: DataFrame, path: str) -> DataFrame:
     as ``""``.  Rows end with CRLF.  Returns ``(position, line)``.
     """
     rows = itemsets.select(F.array_sort("items").alias("items")).orderBy("items")
-    return _write_sorted_single_file(rows.select(csv_row(F.col("items")).alias("value")), path, "\r\n")
+    return _write_sorted_single_file(rows.select(csv_row(F.col("items")).alias("value")), path, "\r\n", mode)
 
 
-def write_neighbors(neighbors: DataFrame, path: str) -> DataFrame:
+def write_neighbors(neighbors: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``(id, neighbors)`` rows as ``U<id>:U<n1>,U<n2>`` lines in numeric id order.
 
     Neighbors are listed in ascending order.  Lines end with LF.  Returns
@@ -62,7 +64,7 @@ def write_neighbors(neighbors: DataFrame, path: str) -> DataFrame:
         F.array_join(F.transform(F.array_sort("neighbors"), lambda n: F.concat(F.lit("U"), n.cast("string"))), ","),
     )
     rows = neighbors.orderBy("id").select(text.alias("value"))
-    return _write_sorted_single_file(rows, path, "\n")
+    return _write_sorted_single_file(rows, path, "\n", mode)
 
 
 def format_rmse(rmse: str = "rmse") -> F.Column:
@@ -70,7 +72,7 @@ def format_rmse(rmse: str = "rmse") -> F.Column:
     return F.format_string("%5.4f", F.col(rmse))
 
 
-def write_rmse_trace(trace: DataFrame, path: str) -> DataFrame:
+def write_rmse_trace(trace: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write one trace text file per input file: a ``%5.4f`` RMSE line per iteration.
 
     ``trace`` holds ``(file, iteration, rmse)``.  The output folder is
@@ -83,7 +85,7 @@ def write_rmse_trace(trace: DataFrame, path: str) -> DataFrame:
         format_rmse().alias("value"),
     )
     ordered = rows.repartition("trace_of").sortWithinPartitions("trace_of", "iteration")
-    ordered.drop("iteration").write.mode("overwrite").partitionBy("trace_of").text(path)
+    ordered.drop("iteration").write.mode(mode).partitionBy("trace_of").text(path)
     written = read_text_lines(trace.sparkSession, path)
     return written.select(
         F.col("trace_of").alias("file"), F.col("line_no").cast("int").alias("iteration"), "line"
