@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minekit.llm import bpe, exact_dedup, near_dedup, quality, sharding
+from minekit.llm import bpe, exact_dedup, near_dedup, neighbours, quality, sharding
 from minekit.sources.tables import load_table
 
 SHARDS = 24
@@ -48,3 +48,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = quality.score_quality(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
