@@ -7,10 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minekit.llm import bpe, exact_dedup, near_dedup, neighbours, quality, sharding
+from minekit.llm import bpe, exact_dedup, near_dedup, neighbours, page_text, quality, sharding, url_filter
 from minekit.sources.tables import load_table
 
 SHARDS = 24
+URL_RULES = [
+    url_filter.Rule("com", "/", "allow"),
+    url_filter.Rule("example.com", "/en/", "block"),
+    url_filter.Rule("www.example.com", "/en/", "allow"),
+    url_filter.Rule("net", "/es/", "block"),
+    url_filter.Rule("net", "/fr/", "block"),
+]
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +61,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id is divisible by 100."""
     vectors = load_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule."""
+    return url_filter.judge_pages(load_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return page_text.main_text(load_table(spark, data_dir, "pages"))
