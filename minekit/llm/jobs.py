@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minekit.llm import bpe, exact_dedup, near_dedup, neighbours, page_text, quality, sharding, url_filter
+from minekit.llm import bpe, exact_dedup, near_dedup, neighbours, packing, page_text, quality, secrets, sharding, url_filter
 from minekit.sources.tables import load_table
 
 SHARDS = 24
@@ -71,3 +71,15 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     return page_text.main_text(load_table(spark, data_dir, "pages"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings in documents that look like keys, and which of them are secrets; values are shown as digests."""
+    found = secrets.scan(load_table(spark, data_dir, "documents"))
+    shown = F.concat(F.substring("value", 1, 4), F.lit("..."))
+    return found.select("doc_id", "ordinal", shown.alias("begins"), F.length("value").alias("length"), F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"), "score", "secret")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 8,192 characters."""
+    return packing.pack(load_table(spark, data_dir, "documents"))

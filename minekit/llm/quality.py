@@ -10,7 +10,7 @@ sample of labelled texts, scores that mean; a temperature calibrates it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -155,15 +155,8 @@ def fit_network(x: np.ndarray, y: np.ndarray, steps: int = 800, decay: float = 1
     return net
 
 
-def score_quality(
-    docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """All columns of ``docs`` but the text, and ``score``: how likely its text has label 1, from 0 to 1.
-
-    ``labelled (doc_id, label)`` holds 0 and 1; other labels and null ids are left out.  At most
-    ``max_labelled`` of them, chosen by a hash of the id, fit the network.  Word
-    vectors come from all texts.  Null texts count as empty; an empty text has a score too.
-    """
+def fitted(docs: DataFrame, labelled: DataFrame, max_labelled: int, doc_id: str, text: str) -> Callable[[pa.Array], np.ndarray]:
+    """Learn from ``docs`` and ``labelled``; returns a function from a column of texts to their scores, to be used in tasks."""
     vectors = word_vectors(docs, text)
     sample = (
         labelled.where("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("label").alias("_label"))
@@ -188,13 +181,41 @@ def score_quality(
     inputs = np.stack(seen["pooled"].to_numpy()) if len(seen) else np.zeros((0, 2 * SIZE))
     network = fit_network(inputs, seen["label"].to_numpy())
 
+    def scores(column: pa.Array) -> np.ndarray:
+        found = [network.score(pooled(texts, shared.value)) for texts in portions(column)]
+        return np.concatenate(found) if found else np.zeros(0)
+
+    return scores
+
+
+def score_quality(
+    docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """All columns of ``docs`` but the text, and ``score``: how likely its text has label 1, from 0 to 1.
+
+    ``labelled (doc_id, label)`` holds 0 and 1; other labels and null ids are left out.  At most
+    ``max_labelled`` of them, chosen by a hash of the id, fit the network.  Word
+    vectors come from all texts.  Null texts count as empty; an empty text has a score too.
+    """
+    scores = fitted(docs, labelled, max_labelled, doc_id, text)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [network.score(pooled(texts, shared.value)) for texts in portions(batch.column(-1))]
-            values = np.concatenate(scores) if scores else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values, pa.float64())], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores(batch.column(-1)), pa.float64())], names)
 
     kept = [c for c in docs.columns if c not in (text, "score")]
     names = [*kept, "score"]
     schema = docs.select(*kept).schema.add("score", "double")
     return docs.select(*kept, text).mapInArrow(score, schema)
+
+
+def keep_good(docs: DataFrame, labelled: DataFrame, least: float = 0.5, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """The rows of ``docs (doc_id, text, ...)`` whose text scores ``least`` or more, as they are; see ``score_quality``."""
+    scores = fitted(docs, labelled, max_labelled, "doc_id", "text")
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column(at)) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
