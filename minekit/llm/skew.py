@@ -15,21 +15,21 @@ HOT_KEYS = 1_000
 def join_hot(many: DataFrame, one: DataFrame, key: str, spread: str, how: str = "left") -> DataFrame:
     """Join ``many`` with ``one`` on ``key`` where few keys may hold most rows of ``many``.
 
-    ``one`` has at most one row for each key.  The most frequent keys of ``many``
-    are split by a hash of the column ``spread``, and their row of ``one`` is
-    copied once for each part.  Only those keys (HOT_KEYS at most) are broadcast.
+    ``one`` has at most one row for each key.  The most frequent keys of ``many``, HOT_KEYS at
+    most, are looked up first.  Each is split by a hash of the column ``spread``, and its row of
+    ``one`` is copied once for each part.  Without such keys this is a plain join.
     A null key matches nothing.  ``how`` is left, inner, left_semi or left_anti.
     """
-    hot = (
-        many.groupBy(key).agg(F.count("*").alias("_n"))
-        .where((F.col("_n") > ROWS_PER_SALT) & F.col(key).isNotNull())
-        .orderBy(F.desc("_n"), key).limit(HOT_KEYS)
-        .select(key, F.ceil(F.col("_n") / ROWS_PER_SALT).cast("int").alias("_salts"))
-    )
-    hot = F.broadcast(hot)
+    counts = many.groupBy(key).agg(F.count("*").alias("_n"))
+    frequent = counts.where((F.col("_n") > ROWS_PER_SALT) & F.col(key).isNotNull()).orderBy(F.desc("_n"), key)
+    hot = frequent.select(key, F.ceil(F.col("_n") / ROWS_PER_SALT).cast("int").alias("_salts")).limit(HOT_KEYS).collect()
+    if not hot:
+        return many.join(one, key, how)
+    schema = many.select(key).schema.add("_salts", "integer")
+    split = F.broadcast(many.sparkSession.createDataFrame(hot, schema))
     salts = F.coalesce("_salts", F.lit(1))
-    left = many.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts).cast("int"))
-    right = one.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    left = many.join(split, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts).cast("int"))
+    right = one.join(split, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.drop("_salts").join(right.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
