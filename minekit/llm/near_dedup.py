@@ -9,7 +9,8 @@ enough are confirmed on the full sets.
 No bucket of a band is expanded into pairs.  First each set is compared with the hub
 of its bucket, the member that meets most others.  What is linked forms
 components.  Buckets that still hold several components are compared member by member inside tasks,
-in blocks, and only confirmed links leave them.
+in blocks, and only confirmed links leave them.  Joins on buckets and hubs rely on
+adaptive execution, which splits the partition of a frequent key.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minekit.llm.components import components
-from minekit.llm.skew import join_hot, keep_rows, row_ids, stored
+from minekit.llm.skew import keep_rows, row_ids, stored
 from minekit.llm.words import BASE, mix, shingle_sets
 
 # A pair of similarity 0.8 shares no band with probability (1 - 0.8^4)^32 = 5e-8.
@@ -110,7 +111,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
-    both = join_hot(pairs.join(left, "a"), right, "b", "a", "inner")
+    both = pairs.join(left, "a").join(right, "b")
     common = F.size(F.array_intersect("_a", "_b"))
     return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * round(similarity * 100)).select("a", "b")
 
@@ -221,8 +222,8 @@ def near_duplicates(
     firsts = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("_row").alias("_row"))
     nodes = sketches.join(firsts.select("_row"), "_row").withColumnRenamed("_row", "node")
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    sizes = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = stored(join_hot(entries, sizes, "bucket", "node", "inner"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(entries.join(sizes, "bucket"))
 
     known = nodes.join(members.select("node").distinct(), "node")
     known = stored(known.select("node", "doc_id", "text_hash", "bands", "bits"))
@@ -232,11 +233,10 @@ def near_duplicates(
     sets = stored(texts.mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]))
 
     met = members.groupBy("node").agg(F.sum("size").alias("met"))
-    hubs = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("b"), F.count("*").alias("size"))
-    pairs = join_hot(members.drop("size"), hubs.drop("size"), "bucket", "node", "inner")
-    pairs = pairs.select(F.col("node").alias("a"), "b").where("a <> b").distinct()
+    hubs = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("b"))
+    pairs = members.join(hubs, "bucket").select(F.col("node").alias("a"), "b").where("a <> b").distinct()
     bits = known.select(F.col("node").alias("a"), F.col("bits").alias("_a"))
-    likely = join_hot(pairs.join(bits, "a"), bits.toDF("b", "_b"), "b", "a", "inner")
+    likely = pairs.join(bits, "a").join(bits.toDF("b", "_b"), "b")
     likely = likely.where(estimated("_a", "_b") >= F.lit(float(least_estimate(similarity)))).select("a", "b")
     links = stored(_confirmed(likely, sets, similarity))
     roots = components(links)
@@ -245,7 +245,7 @@ def near_duplicates(
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low <> _high")
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     blocks = (
-        join_hot(rooted, mixed, "bucket", "node", "inner")
+        rooted.join(mixed, "bucket")
         .withColumn("block", F.pmod(F.xxhash64("node"), parts).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("bucket", F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"), "block", "node", "root")
@@ -258,14 +258,22 @@ def near_duplicates(
     )
     late = stored(late)
     if not late.isEmpty():
-        roots = components(links.union(late))
+        # The late links join components found before.
+        def root_of(end: str) -> DataFrame:
+            return roots.toDF(end, f"_{end}")
+
+        ends = late.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
+        joined = components(ends.select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")))
+        alone = joined.select("node", F.col("node").alias("root")).join(roots, "node", "left_anti")
+        merged = roots.union(alone).join(joined.toDF("root", "_next"), "root", "left")
+        roots = stored(merged.select("node", F.coalesce("_next", "root").alias("root")))
 
     named = firsts.withColumnRenamed("_row", "node").join(roots, "node", "left")
     named = named.select("set_key", F.coalesce("root", "node").alias("root"))
-    rows = join_hot(sketches.select("doc_id", "n_shingles", "text_hash", "set_key", "_row"), named, "set_key", "_row")
-    rows = rows.withColumn("root", F.coalesce("root", "_row"))
+    rows = sketches.select("doc_id", "n_shingles", "text_hash", "set_key", "_row").join(named, "set_key", "left")
+    rows = stored(rows.withColumn("root", F.coalesce("root", "_row")))
     smallest = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("_n")).where("_n > 1")
-    return join_hot(rows, smallest, "root", "_row").select(
+    return rows.join(smallest, "root", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("_n").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
