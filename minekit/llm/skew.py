@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minekit.workspace import checkpoint_root
+from minekit.workspace import checkpoint_root, write_table
 
 # A key with more rows than ROWS_PER_SALT is split; at most HOT_KEYS keys are (and broadcast).
 ROWS_PER_SALT = 20_000
@@ -34,9 +36,12 @@ def join_hot(many: DataFrame, one: DataFrame, key: str, spread: str, how: str =
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once, kept in the session's shared checkpoint folder until nothing refers to it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once, as a table in a new folder below the session's shared checkpoint folder.
+
+    What reads it starts from a plain scan: plans stay small however many steps came before, and a
+    lost executor costs no more than the step at hand.
+    """
+    return write_table(df, f"{checkpoint_root(df.sparkSession)}/minekit/steps/{uuid.uuid4().hex}")
 
 
 def row_ids(df: DataFrame, name: str = "_row") -> DataFrame:
