@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional sign, then ASCII digits only (leading zeros allowed).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # White space removed around an item before it is read as an integer.
 _EDGE_SPACE = r"^\s+|\s+$"

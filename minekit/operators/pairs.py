@@ -24,14 +24,12 @@ def shuffle_parts(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the shuffle width.
+    """Spread a table over the shuffle width.
 
     Signatures and pair enumeration cost far more per row than reading, so
     a small input read as one split would put all of that work on one task.
-    Inputs that already have many partitions are left as they are.
     """
-    parts = shuffle_parts(df)
-    return df.repartition(parts) if df.rdd.getNumPartitions() < parts else df
+    return df.repartition(shuffle_parts(df))
 
 
 # Members per block of one key; a task compares at most about this many

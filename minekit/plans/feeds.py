@@ -177,6 +177,7 @@ def frequent_itemsets_job(
     if not workspace.is_complete(spark, f"{run}/itemsets"):
         found = its.frequent_itemsets(_baskets(spark, data_dir), s, method=method, state_dir=f"{run}/work")
         workspace.write_table(found, f"{run}/itemsets")
+    if not workspace.is_complete(spark, f"{run}/output"):
         sinks.write_itemsets(spark.read.parquet(f"{run}/itemsets"), f"{run}/output", mode="overwrite")
     return spark.read.parquet(f"{run}/itemsets")
 
@@ -224,6 +225,13 @@ def watch_itemsets(spark: SparkSession, data_dir: str, s: float = WATCH_SUPPORT)
     return its.frequent_itemsets(_watch_sets(spark, data_dir), s, method="fpgrowth", state_dir=run)
 
 
+def watch_rules(
+    spark: SparkSession, data_dir: str, s: float = WATCH_SUPPORT, min_confidence: float = 0.5
+) -> DataFrame:
+    """Association rules between films that the same members watched."""
+    return its.association_rules(watch_itemsets(spark, data_dir, s), _watch_sets(spark, data_dir).count(), min_confidence)
+
+
 def watch_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(id, signature)`` under the fixed family of 20 hashes modulo 100."""
     return sim.minhash_signatures(_watch_sets(spark, data_dir), 20, "mod100")
@@ -266,6 +274,7 @@ def similar_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _quarantine(src.parse_watch_lines(lines), f"{run}/quarantine")
         found = sim.similar_sets(src.read_item_sets(lines), 20, 5, 5, "mod100")
         workspace.write_table(found, f"{run}/neighbors")
+    if not workspace.is_complete(spark, f"{run}/output"):
         sinks.write_neighbors(spark.read.parquet(f"{run}/neighbors"), f"{run}/output", mode="overwrite")
     return spark.read.parquet(f"{run}/neighbors")
 

@@ -63,46 +63,59 @@ def ratings_upsert(spark: SparkSession, data_dir: str, days_per_merge: int = 92)
     starts from the newest complete version and skips merged days, so
     re-applying a batch changes nothing.
     """
-    root = _run_dir(spark, "ratings_upsert", data_dir)
+    root = workspace.job_dir(spark, "ratings_upsert", lasting=True, data=data_dir)
     return upsert_daily_batches(_events(spark, data_dir), root, days_per_merge).select(*CURRENT)
 
 
 def upsert_daily_batches(events: DataFrame, root: str, days_per_merge: int = 92) -> DataFrame:
-    """Merge every not yet merged UTC day of ``events`` into the table kept under ``root``.
+    """Bring the table kept under ``root`` up to date with the log ``events``.
 
-    Layout: ``root/v=<n>/table`` and ``root/v=<n>/days``; version ``n`` is
-    complete when both were written.  Returns the newest table.
+    Days are UTC days of ``ingested_at``, whatever the session's time zone.  New days are merged in groups.  A merged day that has
+    more rows than before is not merged again, which would count its events twice: the
+    cells it touches are computed anew from the whole log.
+
+    Layout: ``root/v=<n>/table`` and ``root/v=<n>/days`` (each merged day with its rows);
+    version ``n`` is complete when both were written.  Returns the newest table.
     """
     spark = events.sparkSession
-    day = F.to_date(F.col("ingested_at"))
+    day = F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int")
+    events = events.withColumn("_day", day)
+    log = events.drop("_day")
     versions = [
         n
         for n in workspace.numbered_dirs_any(spark, root, "v=")
         if workspace.is_complete(spark, f"{root}/v={n}/table") and workspace.is_complete(spark, f"{root}/v={n}/days")
     ]
-    current_version = versions[-1] if versions else None
-    if current_version is None:
-        empty = rt.current_ratings(events.limit(0))
-        merged_days = spark.createDataFrame([], "day date")
-        stored = empty
+    version = versions[-1] if versions else 0
+    if versions:
+        table = spark.read.parquet(f"{root}/v={version}/table")
+        merged = {r["day"]: r["rows"] for r in spark.read.parquet(f"{root}/v={version}/days").collect()}
     else:
-        stored = spark.read.parquet(f"{root}/v={current_version}/table")
-        merged_days = spark.read.parquet(f"{root}/v={current_version}/days")
-    all_days = events.select(day.alias("day")).distinct()
-    pending = sorted(r["day"] for r in all_days.join(merged_days, "day", "left_anti").collect())
-    version = current_version or 0
+        table, merged = rt.current_ratings(log.limit(0)), {}
+    # One row per day reaches the driver.
+    counts = {r["_day"]: r["count"] for r in events.groupBy("_day").count().collect()}
+    pending = sorted(d for d in counts if d is not None and d not in merged)
+    grown = [d for d in counts if d in merged and counts[d] != merged[d]]
+
+    def save(result: DataFrame) -> DataFrame:
+        written = workspace.write_table(result, f"{root}/v={version}/table")
+        workspace.write_table(spark.createDataFrame(sorted(merged.items()), "day int, rows long"), f"{root}/v={version}/days")
+        return written
+
     for start in range(0, len(pending), days_per_merge):
         group = pending[start : start + days_per_merge]
-        lo = dt.datetime.combine(group[0], dt.time(), tzinfo=dt.timezone.utc)
-        hi = dt.datetime.combine(group[-1] + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-        batch = events.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi)))
-        batch = batch.where(day.isin(group))
-        merged = rt.merge_current(stored, rt.current_ratings(batch))
+        lo, hi = (dt.datetime.fromtimestamp(d * 86_400, dt.timezone.utc) for d in (group[0], group[-1] + 1))
+        batch = events.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi)) & F.col("_day").isin(group))
+        merged |= {d: counts[d] for d in group}
+        version += 1
+        table = save(rt.merge_current(table, rt.current_ratings(batch.drop("_day"))))
+    if grown:
+        touched = events.where(F.col("_day").isin(grown)).select("member_id", "film_id").distinct()
+        anew = rt.current_ratings(log.join(touched, ["member_id", "film_id"], "left_semi").select(log.columns))
+        merged |= {d: counts[d] for d in grown}
         version += 1
-        stored = workspace.write_table(merged, f"{root}/v={version}/table")
-        days = merged_days.unionByName(spark.createDataFrame([(d,) for d in group], "day date"))
-        merged_days = workspace.write_table(days, f"{root}/v={version}/days")
-    return stored
+        table = save(table.join(touched, ["member_id", "film_id"], "left_anti").select(table.columns).unionByName(anew.select(table.columns)))
+    return table
 
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

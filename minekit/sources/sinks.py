@@ -27,14 +27,14 @@ def write_matrix(product: DataFrame, path: str, mode: str = "errorifexists") ->
     return product.sparkSession.read.text(path).select(F.col("value").alias("line"))
 
 
-def _write_sorted_single_file(lines: DataFrame, path: str, line_sep: str, mode: str) -> DataFrame:
-    """Write an already sorted one-column frame as one text file, order kept.
+def _write_sorted_single_file(rows: DataFrame, key: str, path: str, line_sep: str, mode: str) -> DataFrame:
+    """Write the column ``value`` of ``rows`` as one text file in the order of ``key``.
 
-    The sort runs range-partitioned on many tasks; ``coalesce(1)`` then
-    concatenates the sorted partitions in order while writing, so only the
-    final byte stream passes through one task.
+    One file in one order is written by one task.  It sorts what it
+    writes, spilling to disk, so the order does not depend on where earlier partitions lie.
     """
-    lines.coalesce(1).write.mode(mode).option("lineSep", line_sep).text(path)
+    lines = rows.repartition(1).sortWithinPartitions(key).select("value")
+    lines.write.mode(mode).option("lineSep", line_sep).text(path)
     written = read_text_lines(lines.sparkSession, path)
     return written.select(F.col("line_no").alias("position"), "line")
 
@@ -47,8 +47,8 @@ def write_itemsets(itemsets: DataFrame, path: str, mode: str = "errorifexists")
     Fields are quoted only when needed, and the lone empty item is written
     as ``""``.  Rows end with CRLF.  Returns ``(position, line)``.
     """
-    rows = itemsets.select(F.array_sort("items").alias("items")).orderBy("items")
-    return _write_sorted_single_file(rows.select(csv_row(F.col("items")).alias("value")), path, "\r\n", mode)
+    rows = itemsets.select(F.array_sort("items").alias("items"))
+    return _write_sorted_single_file(rows.withColumn("value", csv_row(F.col("items"))), "items", path, "\r\n", mode)
 
 
 def write_neighbors(neighbors: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -63,8 +63,8 @@ def write_neighbors(neighbors: DataFrame, path: str, mode: str = "errorifexists"
         F.lit(":"),
         F.array_join(F.transform(F.array_sort("neighbors"), lambda n: F.concat(F.lit("U"), n.cast("string"))), ","),
     )
-    rows = neighbors.orderBy("id").select(text.alias("value"))
-    return _write_sorted_single_file(rows, path, "\n", mode)
+    rows = neighbors.select("id", text.alias("value"))
+    return _write_sorted_single_file(rows, "id", path, "\n", mode)
 
 
 def format_rmse(rmse: str = "rmse") -> F.Column:
@@ -86,7 +86,7 @@ def write_rmse_trace(trace: DataFrame, path: str, mode: str = "errorifexists") -
     )
     ordered = rows.repartition("trace_of").sortWithinPartitions("trace_of", "iteration")
     ordered.drop("iteration").write.mode(mode).partitionBy("trace_of").text(path)
-    written = read_text_lines(trace.sparkSession, path)
+    written = read_text_lines(trace.sparkSession, path, ("trace_of",))
     return written.select(
         F.col("trace_of").alias("file"), F.col("line_no").cast("int").alias("iteration"), "line"
     )

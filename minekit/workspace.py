@@ -13,7 +13,6 @@ import hashlib
 import json
 import os
 import re
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,16 +53,38 @@ CODE_VERSION = _code_version()
 # Session setting that separates runs which must not share stored state
 # (for example two timed runs of the same job on the same data).
 RUN_TAG = "spark.minekit.run.tag"
+# Layout of state that outlives library versions.
+STATE_VERSION = 2
 
 
-def job_dir(spark: SparkSession, job: str, **identity) -> str:
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of every file below ``path``, in order of name."""
+    fs, p = _hadoop_path(spark, path)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
+def job_dir(spark: SparkSession, job: str, lasting: bool = False, **identity) -> str:
     """A folder for one job, keyed by the job name and what it was run on.
 
-    Two runs with the same identity (input folder, parameters and library
-    version) share the folder, which is what lets a stopped run resume.
+    Two runs with the same identity (parameters, library version and the files
+    below the folder ``data``) share the folder, which is what lets a stopped run
+    resume.  When any input file changes, the job starts anew.  A ``lasting``
+    folder follows a growing input instead: it stays the same over new files and library
+    versions, until ``STATE_VERSION`` changes.
     """
-    tag = spark.conf.get(RUN_TAG, "")
-    identity = {**identity, "_code": CODE_VERSION, "_tag": tag}
+    identity["_tag"] = spark.conf.get(RUN_TAG, "")
+    if lasting:
+        identity["_state"] = STATE_VERSION
+    else:
+        identity["_code"] = CODE_VERSION
+        if "data" in identity:
+            identity["_files"] = input_files(spark, identity["data"])
     digest = hashlib.sha1(json.dumps(identity, sort_keys=True, default=str).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/minekit/{job}/{digest}"
 
@@ -117,16 +138,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def local_path(path: str) -> str:
-    """The local file-system path of a ``file:`` URI, or the path unchanged."""
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path if parsed.scheme else path
-    return path
-
-
-def make_dirs(path: str) -> None:
-    if urlparse(path).scheme in ("", "file"):
-        os.makedirs(local_path(path), exist_ok=True)

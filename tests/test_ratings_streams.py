@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from minekit.operators import ratings as rt
 from minekit.operators import similarity as sim
 from minekit.plans.rentals import upsert_daily_batches
@@ -108,3 +110,21 @@ def test_member_signature_stream_matches_batch(spark, scratch):
     got = {r.id: r.signature for r in upkeep.member_signature_stream(spark, f"{scratch}/watch", f"{scratch}/w").collect()}
     expected = {r.id: r.signature for r in sim.minhash_signatures(read_item_sets(df)).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
+def test_upsert_follows_a_day_that_grows_in_any_time_zone(spark, scratch, zone):
+    # Made-up events, one every four hours; cells are rated again and again.
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(n, n % 5, n % 3, n % 5 + 1, start + dt.timedelta(hours=4 * n), start + dt.timedelta(hours=4 * n)) for n in range(40)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        schema = "rating_id long, member_id long, film_id long, stars int, rated_at timestamp, ingested_at timestamp"
+        whole = spark.createDataFrame(rows, schema)
+        for part in (whole.where("rating_id < 21"), whole, whole):
+            kept = upsert_daily_batches(part, f"{scratch}/{zone.replace('/', '-')}", days_per_merge=3)
+            want = rt.current_ratings(part).select(kept.columns)
+            assert kept.exceptAll(want).isEmpty() and want.exceptAll(kept).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
