@@ -9,7 +9,7 @@ source or two copies of one text.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pandas as pd
@@ -45,7 +45,7 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
             used.append(of_source)
             copied.append(of_cluster)
         if left:
-            to = bisect_left(residuals, left)
+            to = bisect_right(residuals, left)
             residuals.insert(to, left)
             order.insert(to, chosen)
         placed.append(chosen)
