@@ -11,10 +11,11 @@ Both methods never build a dense matrix.  A sweep over rows is one
 equi-join of the cells with the column factors and one grouped aggregate
 of the f*(f+1)/2 Gram sums and f right-hand sums per row (partial
 aggregation map-side), then a row-local solve in column expressions.
-Column sweeps swap the roles.  Only f x f Gram matrices (one per problem)
-reach the driver, for ALS's shared inverse.  Every iteration's factors are
-written below a state folder, which cuts the lineage and lets a stopped
-run resume with the same trace.
+Column sweeps swap the roles.  The column sweep also keeps, for each
+column, what its cells add to the squared error, so an iteration's error
+is a sum over the columns and never a further pass over the cells.  Every
+iteration's factors are written below a state folder, which cuts the
+lineage and lets a stopped run resume with the same trace.
 
 UV decomposition (unregularized coordinate descent over nonzero cells):
 with ``G = sum_j v_j v_j'`` and ``b = sum_j R_ij v_j`` over row ``i``'s
@@ -33,8 +34,11 @@ immune to the round-off that breaks the symmetry of a general solver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +47,8 @@ from minekit.functions.arrays import dot
 
 # Ids generated per task when a declared shape is expanded into rows.
 IDS_PER_TASK = 1 << 20
+# Rows that exist once per problem are broadcast for up to so many problems.
+BROADCAST_PROBLEMS = 10_000
 
 
 # ----------------------------------------------------------------------------
@@ -90,25 +96,29 @@ def asymmetric_factors(shapes: DataFrame, rank: int = 2, count_col: str = "n_col
     return declared_ids(shapes, count_col).select("file", "id", feats.alias("features"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """A factor table as a join side.
+def _beside(rows: DataFrame, per_problem: DataFrame, problems: int) -> DataFrame:
+    """``rows`` with the one row that ``per_problem`` holds for their ``file``.
 
-    Factor tables are read back from storage, so the planner knows their
-    size and broadcasts them when they are under
-    ``spark.sql.autoBroadcastJoinThreshold``; larger ones are shuffle-joined.
+    With few problems each has very many rows, which must not meet on one
+    key: the other side is small then and is broadcast.
     """
-    return df
+    return rows.join(F.broadcast(per_problem) if problems <= BROADCAST_PROBLEMS else per_problem, "file")
 
 
 # ----------------------------------------------------------------------------
 # Predictions and errors
 
 
-def predict(cells: DataFrame, u: DataFrame, v: DataFrame) -> DataFrame:
-    """``(file, i, j, prediction)`` = ``u_i . v_j`` for the given cells."""
+def _with_factors(cells: DataFrame, u: DataFrame, v: DataFrame, how: str = "inner") -> DataFrame:
+    """``cells`` plus the factors of their row (``_u``) and column (``_v``)."""
     uu = u.select("file", F.col("id").alias("i"), F.col("features").alias("_u"))
     vv = v.select("file", F.col("id").alias("j"), F.col("features").alias("_v"))
-    joined = cells.select("file", "i", "j").join(uu, ["file", "i"]).join(vv, ["file", "j"])
+    return cells.join(uu, ["file", "i"], how).join(vv, ["file", "j"], how)
+
+
+def predict(cells: DataFrame, u: DataFrame, v: DataFrame) -> DataFrame:
+    """``(file, i, j, prediction)`` = ``u_i . v_j`` for the given cells."""
+    joined = _with_factors(cells.select("file", "i", "j"), u, v)
     return joined.select("file", "i", "j", dot(F.col("_u"), F.col("_v")).alias("prediction"))
 
 
@@ -142,10 +152,7 @@ def rmse_observed(ratings: DataFrame, u: DataFrame, v: DataFrame) -> DataFrame:
     single grouped aggregate sums both the squared errors and the lines.
     """
     lines = F.col("n_lines") if "n_lines" in ratings.columns else F.lit(1)
-    base = ratings.select("file", "i", "j", "v", lines.alias("_lines"))
-    uu = u.select("file", F.col("id").alias("i"), F.col("features").alias("_u"))
-    vv = v.select("file", F.col("id").alias("j"), F.col("features").alias("_v"))
-    joined = base.join(uu, ["file", "i"], "left").join(vv, ["file", "j"], "left")
+    joined = _with_factors(ratings.select("file", "i", "j", "v", lines.alias("_lines")), u, v, "left")
     err = F.col("v") - dot(F.col("_u"), F.col("_v"))
     sums = joined.groupBy("file").agg(
         F.sum(F.when(F.col("v") != 0, err * err).otherwise(F.lit(0.0))).alias("_sse"),
@@ -183,29 +190,31 @@ def ridge_gram(factors: DataFrame, rank: int, reg: float = 0.01) -> DataFrame:
     return g.select("file", F.inline(F.array(*entries)))
 
 
+def _model_square(rank: int) -> Column:
+    """``sum (u_i . v_j)^2`` over all cells, from the Gram entries of both sides (``u.g_p_q`` and ``v.g_p_q``)."""
+    terms = [
+        F.lit(1.0 if p == q else 2.0) * F.col(f"u.g_{p}_{q}") * F.col(f"v.g_{p}_{q}")
+        for p in range(rank)
+        for q in range(p, rank)
+    ]
+    return sum(terms[1:], terms[0])
+
+
 def dense_sse_parts(ratings: DataFrame, u: DataFrame, v: DataFrame, rank: int) -> DataFrame:
     """``(file, sse)`` over all cells, missing cells as 0, without a dense matrix.
 
     ``SSE = sum R^2 - 2 sum R (u_i . v_j) + sum_{p,q} (U'U)[p,q] (V'V)[p,q]``,
     the first two sums over stored cells only.
     """
-    stored = predict(ratings, u, v).join(ratings.select("file", "i", "j", "v"), ["file", "i", "j"])
+    stored = _with_factors(ratings.select("file", "i", "j", "v"), u, v)
     cell_terms = stored.groupBy("file").agg(
-        F.sum(F.col("v") * F.col("v")).alias("_r2"), F.sum(F.col("v") * F.col("prediction")).alias("_rp")
+        F.sum(F.col("v") * F.col("v")).alias("_r2"), F.sum(F.col("v") * dot(F.col("_u"), F.col("_v"))).alias("_rp")
     )
-    gu = gram(u, rank).drop("_rows")
-    gv = gram(v, rank).drop("_rows")
-    terms = []
-    for p in range(rank):
-        for q in range(p, rank):
-            weight = 1.0 if p == q else 2.0
-            terms.append(F.lit(weight) * F.col(f"u.g_{p}_{q}") * F.col(f"v.g_{p}_{q}"))
-    frob = gu.alias("u").join(gv.alias("v"), "file").select("file", sum(terms[1:], terms[0]).alias("_pp"))
-    both = frob.join(cell_terms, "file", "left").select(
+    frob = gram(u, rank).alias("u").join(gram(v, rank).alias("v"), "file").select("file", _model_square(rank).alias("_pp"))
+    return frob.join(cell_terms, "file", "left").select(
         "file",
         (F.coalesce("_r2", F.lit(0.0)) - 2 * F.coalesce("_rp", F.lit(0.0)) + F.col("_pp")).alias("sse"),
     )
-    return both
 
 
 def rmse_dense(ratings: DataFrame, u: DataFrame, v: DataFrame, shapes: DataFrame, rank: int) -> DataFrame:
@@ -225,14 +234,18 @@ def _swap(ratings: DataFrame) -> DataFrame:
     return ratings.select("file", F.col("j").alias("i"), F.col("i").alias("j"), "v")
 
 
-def _uv_sweep(ratings: DataFrame, target: DataFrame, fixed: DataFrame, rank: int) -> DataFrame:
-    """One Gauss-Seidel pass over every row of ``target`` (rows ``i``) with ``fixed`` (rows ``j``)."""
+def _uv_sweep(ratings: DataFrame, target: DataFrame, fixed: DataFrame, rank: int, errors: bool = False) -> DataFrame:
+    """One Gauss-Seidel pass over every row of ``target`` (rows ``i``) with ``fixed`` (rows ``j``).
+
+    With ``errors`` each row also has ``sse``, the squared error of its cells after the pass:
+    ``sum R^2 - 2 u.b + u'Gu``.
+    """
     observed = ratings.select("file", "i", "j", "v").where(F.col("v") != 0)
-    fixed_f = _small(fixed.select("file", F.col("id").alias("j"), "features"))
-    joined = observed.join(fixed_f, ["file", "j"])
+    joined = observed.join(fixed.select("file", F.col("id").alias("j"), "features"), ["file", "j"])
     sums = joined.groupBy("file", "i").agg(
         *gram_entries(joined, rank),
         *[F.sum(F.col("v") * F.get(F.col("features"), p)).alias(f"b_{p}") for p in range(rank)],
+        F.sum(F.col("v") * F.col("v")).alias("_r2"),
     )
     merged = target.select("file", F.col("id").alias("i"), "features").join(sums, ["file", "i"], "left")
     g = F.array(
@@ -254,7 +267,12 @@ def _uv_sweep(ratings: DataFrame, target: DataFrame, fixed: DataFrame, rank: int
         )
 
     swept = F.aggregate(F.sequence(F.lit(0), F.lit(rank - 1)), F.col("features"), step)
-    return merged.select("file", F.col("i").alias("id"), swept.alias("features"))
+    if not errors:
+        return merged.select("file", F.col("i").alias("id"), swept.alias("features"))
+    done = merged.select("file", F.col("i").alias("id"), swept.alias("features"), "_r2", g.alias("_g"), b.alias("_b"))
+    feats = F.col("features")
+    sse = F.col("_r2") - 2 * dot(feats, F.col("_b")) + dot(feats, F.transform("_g", lambda row: dot(row, feats)))
+    return done.select("file", "id", "features", F.coalesce(sse, F.lit(0.0)).alias("sse"))
 
 
 def uv_update_rows(ratings: DataFrame, u: DataFrame, v: DataFrame, rank: int) -> DataFrame:
@@ -278,38 +296,26 @@ def _iterate(
     state_dir: str,
     iterations: int,
     start: tuple[DataFrame, DataFrame],
-    step,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Run ``step(t, u, v) -> trace`` with every iteration stored.
+    new_u: Callable[[DataFrame, DataFrame], DataFrame],
+    new_v: Callable[[DataFrame, DataFrame], DataFrame],
+) -> list[tuple[DataFrame, DataFrame]]:
+    """The factors after each iteration, which first replaces ``u`` by ``new_u(u, v)`` and then ``v`` by ``new_v(u, v)``.
 
-    ``step`` writes the new factors to ``iter=<t>/u`` and ``iter=<t>/v``;
-    the trace rows are stored as ``iter=<t>/trace``.  Complete iterations
+    Both are stored as ``iter=<t>/u`` and ``iter=<t>/v``.  Complete tables
     are read back instead of recomputed, which is how a rerun resumes.
     """
-    def path(t: int, part: str) -> str:
-        return f"{state_dir}/iter={t}/{part}"
-
-    def complete(t: int) -> bool:
-        return all(workspace.is_complete(spark, path(t, part)) for part in ("u", "v", "trace"))
-
     u, v = start
-    traces = []
+    done = []
     for t in range(1, iterations + 1):
-        if not complete(t):
-            workspace.write_table(step(t, u, v), path(t, "trace"))
-        u = spark.read.parquet(path(t, "u"))
-        v = spark.read.parquet(path(t, "v"))
-        traces.append(spark.read.parquet(path(t, "trace")))
-    trace_all = traces[0]
-    for tr in traces[1:]:
-        trace_all = trace_all.unionByName(tr)
-    return u, v, trace_all
-
-
-def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    if not workspace.is_complete(spark, path):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        u = workspace.stored_once(new_u(u, v), f"{state_dir}/iter={t}/u")
+        v = workspace.stored_once(new_v(u, v), f"{state_dir}/iter={t}/v")
+        done.append((u, v))
+    return done
+
+
+def _union_iterations(parts: list[DataFrame]) -> DataFrame:
+    """The rows of all iterations, numbered from 1 in the column ``iteration``."""
+    return reduce(DataFrame.unionByName, (p.withColumn("iteration", F.lit(t)) for t, p in enumerate(parts, 1)))
 
 
 def _store_ratings(spark: SparkSession, ratings: DataFrame, state_dir: str) -> DataFrame:
@@ -340,70 +346,86 @@ def uv_decompose(
     u0 = ones.where(F.col("side") == "u").drop("side")
     v0 = ones.where(F.col("side") == "v").drop("side")
 
-    def step(t, u, v):
-        nu = uv_update_rows(cells, u, v, rank)
-        nu = workspace.write_table(nu, f"{state_dir}/iter={t}/u")
-        nv = uv_update_columns(cells, nu, v, rank)
-        nv = workspace.write_table(nv, f"{state_dir}/iter={t}/v")
-        return rmse_observed(cells, nu, nv).select("file", F.lit(t).alias("iteration"), "rmse")
-
-    return _iterate(spark, state_dir, iterations, (u0, v0), step)
+    done = _iterate(
+        spark, state_dir, iterations, (u0, v0),
+        lambda u, v: uv_update_rows(cells, u, v, rank),
+        lambda u, v: _uv_sweep(_swap(cells), v, u, rank, errors=True),
+    )
+    errors = _union_iterations([v.groupBy("file").agg(F.sum("sse").alias("_sse")) for _, v in done])
+    lines = cells.groupBy("file").agg(F.sum(F.col("n_lines") if "n_lines" in cells.columns else F.lit(1)).alias("_L"))
+    trace = errors.join(lines, "file").select(
+        "file", "iteration", F.sqrt(F.greatest(F.col("_sse"), F.lit(0.0)) / F.col("_L")).alias("rmse")
+    )
+    u, v = done[-1]
+    return u, v.select("file", "id", "features"), trace
 
 
 # ----------------------------------------------------------------------------
 # Alternating least squares
 
 
-def _ridge_inverses(spark: SparkSession, fixed: DataFrame, rank: int, reg: float) -> DataFrame:
-    """``(file, _inv ARRAY<ARRAY<DOUBLE>>)``: ``(Y'Y + reg*rows(Y)*I)^-1`` per problem.
+def _ridge_inverses(fixed: DataFrame, rank: int, reg: float) -> DataFrame:
+    """``(file, _inv ARRAY<ARRAY<DOUBLE>>)``: ``(Y'Y + reg*rows(Y)*I)^-1`` per problem, each inverted in a task."""
 
-    The f x f Gram matrices are aggregated on the cluster; only they reach
-    the driver, where each is inverted.
-    """
-    g = ridge_gram(fixed, rank, reg)
-    mats: dict[str, np.ndarray] = {}
-    for row in g.collect():
-        mats.setdefault(row["file"], np.zeros((rank, rank)))[row["p"] - 1, row["q"] - 1] = row["v"]
-    inv_rows = [(k, np.linalg.inv(m).tolist()) for k, m in mats.items()]
-    return spark.createDataFrame(inv_rows, "file string, _inv array<array<double>>")
+    def invert(entries: pd.DataFrame) -> pd.DataFrame:
+        matrix = np.zeros((rank, rank))
+        matrix[entries["p"] - 1, entries["q"] - 1] = entries["v"]
+        return pd.DataFrame({"file": entries["file"].iloc[:1], "_inv": [np.linalg.inv(matrix).tolist()]})
+
+    return ridge_gram(fixed, rank, reg).groupBy("file").applyInPandas(invert, "file string, _inv array<array<double>>")
 
 
 def als_update(
-    ratings: DataFrame, fixed: DataFrame, targets: DataFrame, rank: int, reg: float = 0.01
+    ratings: DataFrame,
+    fixed: DataFrame,
+    targets: DataFrame,
+    rank: int,
+    reg: float = 0.01,
+    problems: int | None = None,
+    cross: bool = False,
 ) -> DataFrame:
     """Ridge least-squares update of every target row with the other side fixed.
 
     ``u_i = (Y'Y + reg*rows(Y)*I)^-1 * sum_j R_ij y_j``; ``ratings`` holds
     ``(file, i, j, v)`` with ``i`` indexing ``targets`` (rows ``(file, id)``)
     and ``j`` indexing ``fixed``.  Missing and zero cells add nothing, and
-    a target without cells gets the zero vector.
+    a target without cells gets the zero vector.  ``problems`` is the number of
+    files, counted when not given.  With ``cross`` each row also has
+    ``cross = u_i . sum_j R_ij y_j``, its cells' part of ``sum R (u_i . y_j)``.
     """
-    spark = ratings.sparkSession
-    inv = F.broadcast(_ridge_inverses(spark, fixed, rank, reg))
-    fixed_f = _small(fixed.select("file", F.col("id").alias("j"), "features"))
-    joined = ratings.select("file", "i", "j", "v").join(fixed_f, ["file", "j"])
+    if problems is None:
+        problems = targets.select("file").distinct().count()
+    joined = ratings.select("file", "i", "j", "v").join(
+        fixed.select("file", F.col("id").alias("j"), "features"), ["file", "j"]
+    )
     rhs = joined.groupBy("file", "i").agg(
         *[F.sum(F.col("v") * F.get(F.col("features"), p)).alias(f"b_{p}") for p in range(rank)]
     )
-    merged = targets.select("file", F.col("id").alias("i")).join(rhs, ["file", "i"], "left").join(inv, "file")
+    merged = _beside(
+        targets.select("file", F.col("id").alias("i")).join(rhs, ["file", "i"], "left"),
+        _ridge_inverses(fixed, rank, reg),
+        problems,
+    )
     b = F.array(*[F.coalesce(F.col(f"b_{p}"), F.lit(0.0)) for p in range(rank)])
-    solved = F.transform(F.col("_inv"), lambda row: dot(row, b))
-    return merged.select("file", F.col("i").alias("id"), solved.alias("features"))
+    solved = merged.select("file", F.col("i").alias("id"), F.transform("_inv", lambda row: dot(row, b)).alias("features"), b.alias("_b"))
+    crossed = [dot(F.col("features"), F.col("_b")).alias("cross")] if cross else []
+    return solved.select("file", "id", "features", *crossed)
 
 
-def _scalar_update(ratings: DataFrame, fixed: DataFrame, targets: DataFrame, rank: int, reg: float, n_fixed: str) -> DataFrame:
-    """Exact ALS step from a constant-vector start: every component the same scalar."""
+def _scalar_update(
+    ratings: DataFrame, fixed: DataFrame, targets: DataFrame, rank: int, reg: float, n_fixed: str, problems: int
+) -> DataFrame:
+    """Exact ALS step from a constant-vector start: every component the same scalar; with ``cross`` as in ``als_update``."""
     fixed_s = fixed.select("file", F.col("id").alias("j"), F.get(F.col("features"), 0).alias("_y"))
     norm = fixed_s.groupBy("file").agg(F.sum(F.col("_y") * F.col("_y")).alias("_yy"))
-    joined = ratings.select("file", "i", "j", "v").join(_small(fixed_s), ["file", "j"])
+    joined = ratings.select("file", "i", "j", "v").join(fixed_s, ["file", "j"])
     rhs = joined.groupBy("file", "i").agg(F.sum(F.col("v") * F.col("_y")).alias("_b"))
-    merged = (
-        targets.select("file", F.col("id").alias("i"), F.col(n_fixed).alias("_m"))
-        .join(rhs, ["file", "i"], "left")
-        .join(norm, "file")
+    rows = targets.select("file", F.col("id").alias("i"), F.col(n_fixed).alias("_m")).join(rhs, ["file", "i"], "left")
+    b = F.coalesce(F.col("_b"), F.lit(0.0))
+    scalar = b / (F.lit(float(rank)) * F.col("_yy") + F.lit(reg) * F.col("_m"))
+    return _beside(rows, norm, problems).select(
+        "file", F.col("i").alias("id"), F.array_repeat(scalar, rank).alias("features"), (F.lit(rank) * scalar * b).alias("cross")
     )
-    scalar = F.coalesce(F.col("_b"), F.lit(0.0)) / (F.lit(float(rank)) * F.col("_yy") + F.lit(reg) * F.col("_m"))
-    return merged.select("file", F.col("i").alias("id"), F.array_repeat(scalar, rank).alias("features"))
 
 
 def als(
@@ -430,8 +452,8 @@ def als(
     shape = shapes.select("file", "n_rows", "n_cols")
     # The declared ids of both sides are expanded once and stored; every
     # update reads them instead of regenerating the ranges.
-    rows = _stored(spark, declared_ids(shape, "n_rows").join(shape, "file"), f"{state_dir}/rows")
-    cols = _stored(spark, declared_ids(shape, "n_cols").join(shape, "file"), f"{state_dir}/cols")
+    rows = workspace.stored_once(declared_ids(shape, "n_rows").join(shape, "file"), f"{state_dir}/rows")
+    cols = workspace.stored_once(declared_ids(shape, "n_cols").join(shape, "file"), f"{state_dir}/cols")
     if init == "ones":
         ones = F.array_repeat(F.lit(1.0), rank)
         v0 = cols.select("file", "id", ones.alias("features"))
@@ -441,16 +463,29 @@ def als(
         raise ValueError(f"unknown init {init!r}; use 'ones' or 'asymmetric'")
     u0 = rows.select("file", "id", F.array_repeat(F.lit(1.0), rank).alias("features"))
 
-    def step(t, u, v):
+    problems = shape.count()
+
+    def updated(ratings: DataFrame, fixed: DataFrame, targets: DataFrame, n_fixed: str) -> DataFrame:
         if init == "ones":
-            nu = _scalar_update(cells, v, rows, rank, reg, "n_cols")
-            nu = workspace.write_table(nu, f"{state_dir}/iter={t}/u")
-            nv = _scalar_update(_swap(cells), nu, cols, rank, reg, "n_rows")
-        else:
-            nu = als_update(cells, v, rows, rank, reg)
-            nu = workspace.write_table(nu, f"{state_dir}/iter={t}/u")
-            nv = als_update(_swap(cells), nu, cols, rank, reg)
-        nv = workspace.write_table(nv, f"{state_dir}/iter={t}/v")
-        return rmse_dense(cells, nu, nv, shape, rank).select("file", F.lit(t).alias("iteration"), "rmse")
-
-    return _iterate(spark, state_dir, iterations, (u0, v0), step)
+            return _scalar_update(ratings, fixed, targets, rank, reg, n_fixed, problems)
+        return als_update(ratings, fixed, targets, rank, reg, problems, cross=True)
+
+    done = _iterate(
+        spark, state_dir, iterations, (u0, v0),
+        lambda u, v: updated(cells, v, rows, "n_cols"),
+        lambda u, v: updated(_swap(cells), u, cols, "n_rows"),
+    )
+    # SSE = sum R^2 - 2 sum R (u_i . v_j) + sum (u_i . v_j)^2: the second sum lies with the columns, the third in the Gram matrices.
+    errors = []
+    for u, v in done:
+        columns = v.groupBy("file").agg(*gram_entries(v, rank), F.sum("cross").alias("_cross"))
+        both = gram(u, rank).alias("u").join(columns.alias("v"), "file")
+        errors.append(both.select("file", (_model_square(rank) - 2 * F.col("_cross")).alias("_rest")))
+    squares = cells.groupBy("file").agg(F.sum(F.col("v") * F.col("v")).alias("_r2"))
+    known = shape.join(squares, "file", "left")
+    sse = F.greatest(F.coalesce("_r2", F.lit(0.0)) + F.col("_rest"), F.lit(0.0))
+    trace = _union_iterations(errors).join(known, "file").select(
+        "file", "iteration", F.sqrt(sse / (F.col("n_rows") * F.col("n_cols")).cast("double")).alias("rmse")
+    )
+    u, v = done[-1]
+    return u.select("file", "id", "features"), v.select("file", "id", "features"), trace

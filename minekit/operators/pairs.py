@@ -52,9 +52,11 @@ def pairs_sharing_key(
     shared key.
     """
     keys = list(keys)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
-    sized = rows.join(sizes, keys)
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int")
+    # Only keys of more than one block are looked up: a short list, which
+    # adaptive execution broadcasts, so that a hot key's rows need not meet.
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > F.lit(block_rows))
+    sized = rows.dropna(subset=keys).join(sizes, keys, "left")
+    n_blocks = F.coalesce(F.ceil(F.col("_n") / F.lit(block_rows)), F.lit(1)).cast("int")
     blocked = sized.select(
         *keys,
         F.col(id_col).alias("_id"),

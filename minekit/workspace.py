@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -138,3 +139,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, as a table in a new folder below the checkpoint folder."""
+    return write_table(df, f"{checkpoint_root(df.sparkSession)}/minekit/steps/{uuid.uuid4().hex}")
+
+
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as a table at ``path``; a complete table found there is read instead."""
+    return df.sparkSession.read.parquet(path) if is_complete(df.sparkSession, path) else write_table(df, path)
