@@ -35,10 +35,10 @@ from pyspark.sql import functions as F
 
 from minekit import workspace
 from minekit.functions.arrays import sorted_set
-from minekit.operators.pairs import spread
+from minekit.operators.pairs import pairs_sharing_key, spread
 
-# Largest table (rows) broadcast to every task as a join side.
-BROADCAST_ROWS = 2_000_000
+# Largest table, in bytes of its text, broadcast to every task as a join side.
+BROADCAST_BYTES = 64 << 20
 
 
 def support_threshold(s: float, n_baskets: int) -> int:
@@ -46,10 +46,21 @@ def support_threshold(s: float, n_baskets: int) -> int:
     return int(math.ceil(float(s) * float(n_baskets)))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within ``limit`` rows."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
+def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its measured size is within ``limit`` bytes."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
+
+
+def _anchored(baskets: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``sets`` plus ``_anchor``, the item of the array ``column`` that the fewest of ``baskets (items)`` hold.
+
+    A basket is held against the sets anchored on its items, so frequent
+    items bring few sets together.  Sets without any item of a basket are dropped.
+    """
+    counts = baskets.select(F.explode("items").alias("_item")).groupBy("_item").agg(F.count("*").alias("_n"))
+    items = sets.select(column, F.explode(column).alias("_item")).join(counts, "_item")
+    return sets.join(items.groupBy(column).agg(F.min(F.struct("_n", "_item"))["_item"].alias("_anchor")), column)
 
 
 def _basket_sets(baskets: DataFrame, group: Column | None = None) -> DataFrame:
@@ -94,11 +105,15 @@ def candidate_itemsets(frequent: DataFrame, k: int, prune: bool = False, group_c
         F.filter("items", lambda x, i: i != F.col("_pos")).alias("_rest"),
         "_drop",
     )
+    if k == 2:
+        # All pairs of a group's items; they share the empty rest, so the pairs are made in blocks.
+        single = sets.select(*grp, F.lit(0).alias("_all"), F.element_at("items", 1).alias("_item")).distinct()
+        return pairs_sharing_key(single, [*grp, "_all"], "_item").select(*grp, F.array("a", "b").alias("items"))
     left = dropped.select(*grp, "_rest", F.col("_drop").alias("_x"))
     right = dropped.select(*grp, "_rest", F.col("_drop").alias("_y"))
     pairs = left.join(right, [*grp, "_rest"]).where(F.col("_x") < F.col("_y"))
     cands = pairs.select(*grp, F.array_sort(F.concat("_rest", F.array("_x", "_y"))).alias("items")).distinct()
-    if not prune or k == 2:
+    if not prune:
         return cands
     subsets = cands.select(*grp, "items", F.posexplode("items").alias("_pos", "_drop")).select(
         *grp, "items", F.filter("items", lambda x, i: i != F.col("_pos")).alias("_sub")
@@ -113,10 +128,10 @@ def candidate_itemsets(frequent: DataFrame, k: int, prune: bool = False, group_c
     )
 
 
-def count_support(baskets: DataFrame, candidates: DataFrame, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def count_support(baskets: DataFrame, candidates: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Second SON pass: ``(items, support)`` = baskets containing every item of a candidate.
 
-    Each candidate is anchored on its first item.  Baskets are exploded into
+    Each candidate is anchored on its rarest item.  Baskets are exploded into
     ``(item, basket)`` rows and joined to the candidates on the anchor; the
     residual predicate checks that the basket holds the other items.  When
     the candidates are few they are broadcast and the whole pass is one map
@@ -125,9 +140,10 @@ def count_support(baskets: DataFrame, candidates: DataFrame, max_broadcast_rows:
     threshold is applied.
     """
     cands = candidates.select(sorted_set(F.col("items")).alias("items")).distinct()
-    cands = cands.select(F.element_at("items", 1).alias("_anchor"), F.col("items").alias("_cand"))
-    cands = _maybe_broadcast(cands, limit=max_broadcast_rows)
-    b = baskets.select(sorted_set(F.col("items")).alias("_basket"))
+    b = baskets.select(sorted_set(F.col("items")).alias("items"))
+    cands = _anchored(b, cands, "items").withColumnRenamed("items", "_cand")
+    cands = _maybe_broadcast(cands, limit=max_broadcast_bytes)
+    b = b.withColumnRenamed("items", "_basket")
     exploded = b.select("_basket", F.explode("_basket").alias("_anchor"))
     hits = exploded.join(cands, "_anchor").where(
         F.forall("_cand", lambda x: F.array_contains(F.col("_basket"), x))
@@ -192,6 +208,7 @@ def _levelwise(
         counts = singles.groupBy("_grp", "item").agg(F.count("*").alias("support"))
         counts = counts.select("_grp", F.array("item").alias("items"), "support")
         freq = workspace.write_table(passing(counts).withColumn("size", F.lit(1)), level_path(1, "frequent"))
+        # A basket of average length holds at most 1/s of them, so a group's frequent items stay few at any number of baskets.
         items = freq.select("_grp", F.element_at("items", 1).alias("item"))
         known = items.groupBy("_grp").agg(F.collect_set("item").alias("_known"))
         kept = sets.join(_maybe_broadcast(known), "_grp").select(
@@ -374,6 +391,24 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     return rules.where(F.col("confidence") >= F.lit(float(min_confidence)))
 
 
+def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The columns of ``baskets (items, ...)`` but the items, plus ``item, confidence, n_rules``: what rules suggest to each basket.
+
+    A rule with a single consequent suggests it to every basket that holds the whole
+    antecedent and lacks the consequent.  ``confidence`` is the highest among the
+    ``n_rules`` rules that suggest the item.  Equal baskets are looked at once and each get their own rows.
+    """
+    others = [c for c in baskets.columns if c != "items"]
+    held = baskets.select(*others, sorted_set(F.col("items")).alias("items"))
+    sets = held.select("items").distinct()
+    single = rules.where(F.size("consequent") == 1).select("antecedent", F.element_at("consequent", 1).alias("item"), "confidence")
+    hits = sets.select("items", F.explode("items").alias("_anchor")).join(_anchored(sets, single, "antecedent"), "_anchor").where(
+        F.forall("antecedent", lambda x: F.array_contains(F.col("items"), x)) & ~F.array_contains("items", F.col("item"))
+    )
+    found = hits.groupBy("items", "item").agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
+    return held.join(found, "items").select(*others, "item", "confidence", "n_rules")
+
+
 def itemset_size_summary(itemsets: DataFrame) -> DataFrame:
     """``(size, n_sets, max_support)`` per set size of mined item sets."""
     return (

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from minekit.functions.arrays import jaccard, sorted_set
 from minekit.functions.parsing import trimmed_long
 from minekit.operators.pairs import BLOCK_ROWS, pairs_sharing_key, spread
+from minekit.workspace import stored
 
 # The fixed family: h_k(x) = (A*x + B*k) mod P for hash position k.
 FIXED_A, FIXED_B, FIXED_P = 3, 13, 100
@@ -227,6 +228,42 @@ def exact_neighbors(sets: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -
     return top_k_neighbors(scored, k)
 
 
+def near_copies(sets: DataFrame, min_jaccard: float = 0.9) -> DataFrame:
+    """``(id, copies, nearest, jaccard)`` for each id whose set has a near copy; exact.
+
+    ``copies`` counts the other ids with a Jaccard of at least ``min_jaccard``, ``nearest`` is the most similar
+    of them, ties to the smaller id.  Empty sets are nobody's copy.  Equal sets are compared once,
+    for the smallest of their ids.  Of each set only the rarest items are looked up: two sets
+    this similar must share one of the ``size - ceil(min_jaccard * size) + 1`` rarest.
+    """
+    whole = sets.select("id", sorted_set(F.col("items")).alias("items")).where(F.size("items") > 0)
+    first = stored(whole.groupBy("items").agg(F.min("id").alias("first"), F.count("*").alias("n")))
+    owners = stored(whole.join(first, "items").select("id", "first", "n"))
+    second = owners.where("id <> first").groupBy("first").agg(F.min("id").alias("second"))
+
+    items = first.select(F.col("first").alias("id"), F.explode("items").alias("item"), F.size("items").alias("size"))
+    counts = items.groupBy("item").agg(F.count("*").alias("_n"))
+    rarest = F.row_number().over(Window.partitionBy("id").orderBy("_n", "item"))
+    kept = F.col("size") - F.ceil(F.col("size") * F.lit(min_jaccard) - F.lit(1e-9)) + 1
+    prefix = items.join(counts, "item").withColumn("_at", rarest).where(F.col("_at") <= kept).select("item", "id", "size")
+    pairs = pairs_sharing_key(prefix, ["item"], carry=["size"])
+    near_size = F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * F.lit(min_jaccard) - F.lit(1e-9)
+    scored = jaccard_similarity(pairs.where(near_size).select("a", "b").distinct(), first.select(F.col("first").alias("id"), "items"))
+    scored = scored.where(F.col("jaccard") >= F.lit(min_jaccard))
+    both = scored.select(F.col("a").alias("first"), F.col("b").alias("other"), "jaccard").union(scored.select("b", "a", "jaccard"))
+    others = both.join(first.select(F.col("first").alias("other"), "n"), "other").groupBy("first").agg(
+        F.sum("n").alias("_more"), F.min(F.struct((-F.col("jaccard")).alias("_less"), "other")).alias("_best")
+    )
+    found = owners.join(others, "first", "left").join(second, "first", "left")
+    equal = F.col("n") > 1
+    return found.select(
+        "id",
+        (F.col("n") - 1 + F.coalesce("_more", F.lit(0))).alias("copies"),
+        F.when(equal, F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first"))).otherwise(F.col("_best.other")).alias("nearest"),
+        F.when(equal, F.lit(1.0)).otherwise(-F.col("_best._less")).alias("jaccard"),
+    ).where("copies > 0")
+
+
 def bucket_sizes(buckets: DataFrame) -> DataFrame:
     """``(band, bucket, n_ids, n_pairs)``: members per band bucket and the pairs it creates."""
     counts = buckets.groupBy("band", "bucket").agg(F.count("*").alias("n_ids"))

@@ -16,7 +16,7 @@ folder (``<checkpoint>/minekit/<job>/<run key>``); a rerun replaces them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minekit import workspace
@@ -199,6 +199,13 @@ def checkout_rules(
     return its.association_rules(_frequent(spark, data_dir, s), n, min_confidence)
 
 
+def checkout_suggestions(
+    spark: SparkSession, data_dir: str, s: float = BASKET_SUPPORT, min_confidence: float = 0.5
+) -> DataFrame:
+    """What to offer next at checkout: ``(file, line_no, item, confidence, n_rules)`` by the mined rules."""
+    return its.suggest_items(_baskets(spark, data_dir), checkout_rules(spark, data_dir, s, min_confidence))
+
+
 def checkout_itemset_sizes(spark: SparkSession, data_dir: str, s: float = BASKET_SUPPORT) -> DataFrame:
     """``(size, n_sets, max_support)`` of the frequent checkout sets."""
     return its.itemset_size_summary(_frequent(spark, data_dir, s))
@@ -288,6 +295,28 @@ def neighbor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_lines(spark, f"{run}/output").select(F.col("line_no").alias("position"), "line")
 
 
+def near_duplicate_members(spark: SparkSession, data_dir: str, min_jaccard: float = 0.9) -> DataFrame:
+    """Members whose watch sets are near copies of another member's, the sign of a shared household."""
+    return sim.near_copies(_watch_sets(spark, data_dir), min_jaccard)
+
+
+def films_from_similar_members(spark: SparkSession, data_dir: str, k: int = 5, n: int = 10) -> DataFrame:
+    """``(member_id, film_id, rank, votes)``: films that a member's ``k`` most similar members watched and it did not.
+
+    Films are ordered by how many of these members have them (``votes``), then by
+    the most similar of them, then by id; items that are no film are ignored.
+    """
+    films = load_table(spark, data_dir, "films").select("film_id")
+    items = _watch_sets(spark, data_dir).select("id", F.explode("items").alias("_item"))
+    watched = items.select("id", trimmed_long(F.col("_item")).alias("film_id")).distinct().join(films, "film_id", "left_semi")
+    near = watch_top_neighbors(spark, data_dir, k).where("jaccard > 0").select("id", "neighbor", "jaccard")
+    offered = near.join(watched.select(F.col("id").alias("neighbor"), "film_id"), "neighbor").join(watched, ["id", "film_id"], "left_anti")
+    votes = offered.groupBy("id", "film_id").agg(F.count("*").alias("votes"), F.max("jaccard").alias("_nearest"))
+    order = Window.partitionBy("id").orderBy(F.desc("votes"), F.desc("_nearest"), "film_id")
+    ranked = votes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(F.col("id").alias("member_id"), "film_id", F.col("rank").cast("int").alias("rank"), "votes")
+
+
 def watch_exact_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Exact all-pairs nearest members by Jaccard (> 0), top ``k`` each."""
     return sim.exact_neighbors(_watch_sets(spark, data_dir), k)

@@ -17,6 +17,7 @@ from minekit import workspace
 from minekit.operators import factorization as fz
 from minekit.operators import matrix as mx
 from minekit.operators import ratings as rt
+from minekit.operators import recommend
 from minekit.operators import similarity as sim
 from minekit.sources.tables import load_table
 
@@ -275,37 +276,119 @@ def ratings_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return n_train.crossJoin(test_stats).select("n_train", "n_test", "baseline_rmse", "test_rmse")
 
 
-def top_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def top_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10, rank: int = 6, iterations: int = 5) -> DataFrame:
     """``(member_id, rank, film_id, score)``: each member's ``n`` best unrated films.
 
-    The model is the baseline predictor fitted on all current ratings;
-    within a member the score order is the films' bias order, so each
-    member needs only the first ``n + (films it rated)`` films of that
-    order.  Films are ranked once over the catalogue; every member is then
-    joined with the ranks it needs (an equi-join on a rank range) and its
-    rated films are removed with an anti-join.
+    ALS over all current ratings, unrated cells as zeros, gives members and films their factors; a
+    film's score for a member is their dot product.  A member without ratings counts as the average member.
     """
-    cells = _known_cells(spark, data_dir).select("member_id", "film_id", "stars")
-    mu, bu, bf = fit_biases(cells)
-    films = load_table(spark, data_dir, "films").select("film_id").join(bf, "film_id", "left")
-    ranked = films.select(
-        "film_id",
-        (F.lit(mu) + F.coalesce("b_film", F.lit(0.0))).alias("_film_score"),
-    ).withColumn("_pos", F.row_number().over(Window.orderBy(F.desc("_film_score"), "film_id")))
-    rated = cells.groupBy("member_id").agg(F.count("*").alias("_rated"))
-    members = load_table(spark, data_dir, "members").select("member_id").join(rated, "member_id", "left")
-    members = members.join(bu, "member_id", "left")
-    wanted = members.select(
-        "member_id",
-        F.coalesce("b_member", F.lit(0.0)).alias("_b"),
-        F.explode(F.sequence(F.lit(1), F.lit(n) + F.coalesce("_rated", F.lit(0)))).alias("_pos"),
+    run = _run_dir(spark, "top_n_recommendations", data_dir, rank=rank, iterations=iterations)
+    u, v, _ = fz.als(
+        _matrix_cells(spark, data_dir), _matrix_shape(spark, data_dir), rank, iterations, init="asymmetric", state_dir=run
     )
-    options = wanted.join(ranked, "_pos").join(cells.select("member_id", "film_id"), ["member_id", "film_id"], "left_anti")
-    order = Window.partitionBy("member_id").orderBy("_pos")
-    picked = options.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return picked.select(
-        "member_id", F.col("rank").cast("int"), "film_id", (F.col("_film_score") + F.col("_b")).alias("score")
+    rated = rating_matrix(spark, data_dir).select(F.col("member_id").alias("user"), F.col("j").alias("item"))
+    numbers = rt.number_members(load_table(spark, data_dir, "members"))
+    average = u.agg(F.array(*(F.avg(F.get("features", F.lit(p))) for p in range(rank))).alias("_average"))
+    unrated = F.forall("features", lambda x: x == 0)
+    members = (
+        u.join(numbers, F.col("id") == F.col("i")).crossJoin(F.broadcast(average))
+        .select(F.col("member_id").alias("id"), F.when(unrated, F.col("_average")).otherwise(F.col("features")).alias("features"))
     )
+    found = recommend.best_unseen(members, _film_factors(spark, data_dir, v), rated, n)
+    return found.select(F.col("user").alias("member_id"), "rank", F.col("item").alias("film_id"), "score")
+
+
+def _film_factors(spark: SparkSession, data_dir: str, v: DataFrame) -> DataFrame:
+    """``(id, features)`` of the columns that are films."""
+    films = load_table(spark, data_dir, "films").select(F.col("film_id").alias("id")).distinct()
+    return v.select("id", "features").join(films, "id", "left_semi")
+
+
+def _before_and_after(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Current ratings of the events before HOLDOUT_SPLIT and of those from it on, and the earlier ones as a matrix.
+
+    Both are judged apart, so no later event changes an earlier cell.
+    """
+    events = _events(spark, data_dir)
+    members, films = (load_table(spark, data_dir, t) for t in ("members", "films"))
+
+    def known(part: DataFrame, name: str) -> DataFrame:
+        cells = rt.current_ratings(part).where(F.col("stars").isNotNull()).select("member_id", "film_id", "stars")
+        cells = cells.join(members.select("member_id"), "member_id", "left_semi").join(films.select("film_id"), "film_id", "left_semi")
+        return workspace.stored_once(cells, f"{run}/{name}")
+
+    earlier = known(events.where(F.col("rated_at") < F.lit(HOLDOUT_SPLIT)), "earlier")
+    later = known(events.where(F.col("rated_at") >= F.lit(HOLDOUT_SPLIT)), "later")
+    return earlier, later, workspace.stored_once(rt.rating_matrix(earlier, members, films), f"{run}/matrix")
+
+
+def _as_problem(matrix: DataFrame) -> DataFrame:
+    return matrix.select(F.lit(MATRIX_FILE).alias("file"), "i", "j", "v")
+
+
+def recommendation_precision(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """``(model, members, recommended, precision)``: which model best foretells what members rate later.
+
+    Models learn from ratings before 2026 and recommend ``n`` films to each member who rated
+    before and has a new film after; precision is the share of recommendations that
+    the member then rated.  Compared are a film's popularity, UV decomposition and ALS, both of rank 2.
+    """
+    run = _run_dir(spark, "recommendation_precision", data_dir)
+    earlier, later, matrix = _before_and_after(spark, data_dir, run)
+    cells, shape = _as_problem(matrix), _matrix_shape(spark, data_dir)
+    relevant = later.join(earlier, ["member_id", "film_id"], "left_anti").select(F.col("member_id").alias("user"), F.col("film_id").alias("item"))
+    members = matrix.select("member_id", "i").distinct().join(relevant.select(F.col("user").alias("member_id")), "member_id", "left_semi")
+    members = workspace.stored_once(members, f"{run}/members")
+    seen = earlier.select(F.col("member_id").alias("user"), F.col("film_id").alias("item"))
+
+    one = F.array(F.lit(1.0))
+    films = load_table(spark, data_dir, "films").select(F.col("film_id").alias("id")).distinct()
+    counts = earlier.groupBy(F.col("film_id").alias("id")).agg(F.count("*").alias("_n"))
+    popular = films.join(counts, "id", "left").select("id", F.array(F.coalesce("_n", F.lit(0)).cast("double")).alias("features"))
+    models = {"popularity": (members.select(F.col("member_id").alias("id"), one.alias("features")), popular)}
+    uv = fz.uv_decompose(cells, shape, 2, 5, state_dir=f"{run}/uv")
+    als = fz.als(cells, shape, 2, 5, init="asymmetric", state_dir=f"{run}/als")
+    for name, (u, v, _) in {"uv": uv, "als": als}.items():
+        users = u.join(members, F.col("id") == F.col("i")).select(F.col("member_id").alias("id"), "features")
+        models[name] = (users, _film_factors(spark, data_dir, v))
+
+    total = members.agg(F.count("*").alias("members"))
+    rows = []
+    for name, (users, items) in models.items():
+        found = recommend.best_unseen(users, items, seen, n).join(relevant.withColumn("_hit", F.lit(1.0)), ["user", "item"], "left")
+        scored = found.agg(F.count("*").alias("recommended"), F.avg(F.coalesce("_hit", F.lit(0.0))).alias("precision"))
+        rows.append(total.crossJoin(scored).select(F.lit(name).alias("model"), "members", "recommended", "precision"))
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def uv_rank_selection(spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
+    """``(rank, train_rmse, n_test, test_rmse, chosen)``: which rank of the UV decomposition errs least on later ratings.
+
+    Each rank is trained on the ratings before 2026 and tested on later nonzero ratings of new
+    cells whose member and film both have a nonzero earlier one.
+    """
+    run = _run_dir(spark, "uv_rank_selection", data_dir)
+    earlier, later, matrix = _before_and_after(spark, data_dir, run)
+    cells, shape = _as_problem(matrix), _matrix_shape(spark, data_dir)
+    rated = matrix.where("v <> 0")
+    test = later.where("stars <> 0").join(earlier, ["member_id", "film_id"], "left_anti")
+    test = test.join(rated.select("member_id", "i").distinct(), "member_id").withColumnRenamed("film_id", "j").join(rated, "j", "left_semi")
+    test = test.select(F.lit(MATRIX_FILE).alias("file"), "i", "j", F.col("stars").cast("double").alias("v"))
+    test = workspace.stored_once(test, f"{run}/test")
+    rows = []
+    for rank in ranks:
+        u, v, trace = fz.uv_decompose(cells, shape, rank, 5, state_dir=f"{run}/rank-{rank}")
+        trained = trace.agg(F.max_by("rmse", "iteration").alias("train_rmse"))
+        error = F.col("v") - F.col("prediction")
+        tested = test.join(fz.predict(test, u, v), ["file", "i", "j"]).agg(
+            F.count("*").alias("n_test"), F.sqrt(F.avg(error * error)).alias("test_rmse")
+        )
+        rows.append(trained.crossJoin(tested).select(F.lit(rank).alias("rank"), "train_rmse", "n_test", "test_rmse"))
+    both = rows[0]
+    for row in rows[1:]:
+        both = both.unionByName(row)
+    best = both.where("test_rmse is not null").agg(F.min(F.struct("test_rmse", "rank"))["rank"].alias("_best"))
+    return both.crossJoin(best).withColumn("chosen", F.coalesce(F.col("rank") == F.col("_best"), F.lit(False))).drop("_best")
 
 
 # ----------------------------------------------------------------------------
