@@ -320,19 +320,27 @@ def scored_candidates_from_postings(
     family: str = "mod100",
     seed: int = 0,
     block_rows: int = BLOCK_ROWS,
+    count_by: str = "pair",
 ) -> DataFrame:
     """Candidate pairs ``(a, b, jaccard)`` of banded search over postings ``(id, item)``.
 
     For sets too large to hold in one row.  Signatures are per-position
     ``min`` aggregates over the postings (partial aggregation, so a huge
     set costs one partial row per map task).  Candidate pairs come from the
-    band buckets, kept in the first band they share; their intersections
-    are counted by joining each pair with the postings of one side and
-    probing the postings of the other, so no set is ever collected.  Pairs
-    that share no item keep Jaccard 0.
+    band buckets, kept in the first band they share.  No set is ever collected:
+    ``count_by`` says how intersections are counted.
+
+    * ``"pair"`` joins each candidate pair with the postings of one side and probes those of the
+      other.  It suits few candidates whose items may be common to very many sets.
+    * ``"item"`` counts all pairs of sets that share an item once and looks the candidates up.  It
+      suits large sets of which most are candidates: the work follows the number of shared items.
+
+    Pairs that share no item keep Jaccard 0.
     """
+    if count_by not in ("pair", "item"):
+        raise ValueError(f"unknown count_by {count_by!r}; use 'pair' or 'item'")
     rows = _rows_per_band(num_hashes, bands)
-    p = spread(postings.select("id", "item").distinct())
+    p = stored(spread(postings.select("id", "item").distinct()))
     hashed = p.select("id", _item_hashes(F.col("item"), num_hashes, family, seed).alias("_h"))
     sigs = hashed.groupBy("id").agg(*[F.min(F.col("_h")[h]).alias(f"_m{h}") for h in range(num_hashes)])
     sigs = sigs.select("id", F.array(*[F.col(f"_m{h}") for h in range(num_hashes)]).alias("signature"))
@@ -345,10 +353,13 @@ def scored_candidates_from_postings(
         lambda e: (e < F.col("band"))
         & (_band_slice(F.col("a_signature"), e, rows) == _band_slice(F.col("b_signature"), e, rows)),
     )
-    cands = pairs.where(first_shared).select("a", "b")
+    cands = stored(pairs.where(first_shared).select("a", "b"))
     sizes = p.groupBy("id").agg(F.count("*").alias("_n"))
-    side_a = cands.join(p.select(F.col("id").alias("a"), "item"), "a")
-    shared = side_a.join(p.select(F.col("id").alias("b"), "item"), ["b", "item"], "left_semi")
+    if count_by == "item":
+        shared = pairs_sharing_key(p, ["item"], block_rows=block_rows)
+    else:
+        side_a = cands.join(p.select(F.col("id").alias("a"), "item"), "a")
+        shared = side_a.join(p.select(F.col("id").alias("b"), "item"), ["b", "item"], "left_semi")
     inter = shared.groupBy("a", "b").agg(F.count("*").alias("_inter"))
     both = F.coalesce(F.col("_inter"), F.lit(0))
     return (
@@ -367,17 +378,13 @@ def similar_sets_from_postings(
     family: str = "mod100",
     seed: int = 0,
     block_rows: int = BLOCK_ROWS,
+    count_by: str = "pair",
 ) -> DataFrame:
     """Banded search over sets given as postings ``(id, item)``: ``(id, neighbors)``.
 
     The same search as :func:`similar_sets` for sets too large to hold in
-    one row.  Signatures are per-position ``min`` aggregates over the
-    postings (partial aggregation, so a huge set costs one partial row per
-    map task).  Candidate pairs come from the band buckets; their
-    intersections are counted by joining each pair with the postings of
-    one side and probing the postings of the other, so no set is ever
-    collected.  Pairs that share no item keep Jaccard 0.
+    one row; see :func:`scored_candidates_from_postings`.
     """
-    scored = scored_candidates_from_postings(postings, num_hashes, bands, family, seed, block_rows)
+    scored = scored_candidates_from_postings(postings, num_hashes, bands, family, seed, block_rows, count_by)
     chosen = top_k_neighbors(scored, k)
     return chosen.groupBy("id").agg(F.array_sort(F.collect_list("neighbor")).alias("neighbors"))

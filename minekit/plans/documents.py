@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minekit.operators import similarity as sim
+from minekit.operators.pairs import pairs_sharing_key, spread
 from minekit.sources.tables import load_table
+from minekit.workspace import stored
 
 SHINGLE_WORDS = 5
 # 20 bands of 5 seeded hashes: a pair with Jaccard 0.9 collides in some band
@@ -40,19 +42,26 @@ def near_duplicate_documents(
 ) -> DataFrame:
     """``(doc_a, doc_b, jaccard)`` for document pairs whose shingle sets have Jaccard >= ``min_jaccard``.
 
-    The shingle sets are kept as postings ``(doc, shingle)``, so a long
-    document never travels as one array.  Pairs are found by seeded MinHash
-    banding (signatures are per-position minimum aggregates over the
-    postings) and confirmed with the exact Jaccard of the shingle sets,
-    counted by a join of the candidate pairs with the postings.
+    Documents with equal sets are searched once, as the smallest of their ids.  Their sets are
+    kept as postings ``(id, shingle)``.  Pairs are found by seeded MinHash banding
+    (signatures are per-position minimum aggregates over the postings) and
+    confirmed with the exact Jaccard of the shingle sets, counted by a join of
+    the candidate pairs with the postings.
     """
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    # explode_outer (then dropping the null of an empty set) keeps the
-    # optimizer from pushing a size filter, which would repeat the shingle
-    # computation, below the projection that computes the shingles once.
-    shingled = with_shingles(docs).select(F.col("doc_id").alias("id"), F.explode_outer("shingles").alias("item"))
-    postings = shingled.where(F.col("item").isNotNull())
+    shingled = stored(with_shingles(spread(docs)).select("doc_id", "shingles")).where(F.size("shingles") > 0)
+    # No shingle holds a line break, so joined sets are equal only when the sets are.
+    whole = F.sha2(F.array_join(F.array_sort("shingles"), "\n").cast("binary"), 256)
+    keyed = stored(shingled.select("doc_id", whole.alias("set")))
+    first = keyed.groupBy("set").agg(F.min("doc_id").alias("first"))
+    owners = stored(keyed.join(first, "set").select(F.col("doc_id").alias("id"), "first"))
+
+    searched = shingled.join(owners.where("id = first").select(F.col("id").alias("doc_id")), "doc_id")
+    postings = searched.select(F.col("doc_id").alias("id"), F.explode("shingles").alias("item"))
     scored = sim.scored_candidates_from_postings(postings, NUM_HASHES, BANDS, "seeded", seed)
-    return scored.where(F.col("jaccard") >= F.lit(min_jaccard)).select(
-        F.col("a").alias("doc_a"), F.col("b").alias("doc_b"), "jaccard"
+    near = scored.where(F.col("jaccard") >= F.lit(min_jaccard))
+    different = near.join(owners.toDF("_x", "a"), "a").join(owners.toDF("_y", "b"), "b")
+    equal = pairs_sharing_key(owners, ["first"])
+    return different.select(F.least("_x", "_y").alias("doc_a"), F.greatest("_x", "_y").alias("doc_b"), "jaccard").union(
+        equal.select("a", "b", F.lit(1.0))
     )

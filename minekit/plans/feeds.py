@@ -347,13 +347,14 @@ def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The watch sets are transposed into postings ``(film, member)`` (film =
     the item's integer value, so ``007`` is film 7) and searched without
-    collecting any film's audience into one row.
+    collecting any film's audience into one row.  Most films are candidates of
+    each other, so shared members are counted once for all pairs.
     """
     sets = _watch_sets(spark, data_dir)
     postings = sets.select(F.explode("items").alias("_item"), "id").select(
         trimmed_long(F.col("_item")).alias("film"), F.col("id").cast("string").alias("item")
     )
-    found = sim.similar_sets_from_postings(postings.select(F.col("film").alias("id"), "item"), 20, 5, 5, "mod100")
+    found = sim.similar_sets_from_postings(postings.select(F.col("film").alias("id"), "item"), 20, 5, 5, "mod100", count_by="item")
     return found.select(F.col("id").alias("film_id"), "neighbors")
 
 
