@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from minekit.llm.skew import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+# '=' only pads the end of a value; elsewhere it parts a name from its value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 CONTEXT = 48  # characters looked at on either side
+NEARBY = 24  # pieces of text on either side that surely hold so many characters
 MAX_LABELLED = 20_000
 TREES, DEPTH = 30, 6
 CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|signature)"
@@ -43,12 +45,26 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
         F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(path).cast("string").alias("path"),
         F.regexp_extract_all(whole, F.lit(CANDIDATE), 0).alias("_values"), F.split(whole, CANDIDATE, -1).alias("_between"),
     )
-    # What stands between the candidates gives each its surroundings.
-    each = F.transform("_values", lambda v, i: F.struct(
-        i.alias("ordinal"), v.alias("value"),
-        F.substring(F.get("_between", i), -CONTEXT, CONTEXT).alias("before"), F.substring(F.get("_between", i + 1), 1, CONTEXT).alias("after"),
-    ))
-    return found.select("doc_id", "text_hash", "path", F.inline(F.filter(each, lambda x: x["value"].rlike("[0-9]"))))
+    # The text as pieces, in turn what stands between candidates and a candidate; only the ends of long pieces matter.
+    def ends(piece: Column) -> Column:
+        cut = F.concat(F.substring(piece, 1, CONTEXT), F.substring(piece, -CONTEXT, CONTEXT))
+        return F.when(F.length(piece) > 2 * CONTEXT, cut).otherwise(piece)
+
+    pieces = F.flatten(F.transform("_between", lambda b, i: F.array(ends(b), ends(F.coalesce(F.get("_values", i), F.lit(""))))))
+    found = found.select("doc_id", "text_hash", "path", "_values", pieces.alias("_pieces"))
+
+    def surrounded(x: Column) -> Column:
+        at = 2 * x["ordinal"] + 1
+        first = F.greatest(at - NEARBY, F.lit(1))
+        before = F.array_join(F.slice("_pieces", first, at - first + 1), "")
+        after = F.array_join(F.slice("_pieces", at + 2, F.lit(NEARBY)), "")
+        return F.struct(
+            x["ordinal"].alias("ordinal"), x["value"].alias("value"),
+            F.substring(before, -CONTEXT, CONTEXT).alias("before"), F.substring(after, 1, CONTEXT).alias("after"),
+        )
+
+    each = F.filter(F.transform("_values", lambda v, i: F.struct(i.alias("ordinal"), v.alias("value"))), lambda x: x["value"].rlike("[0-9]"))
+    return found.select("doc_id", "text_hash", "path", F.inline(F.transform(each, surrounded)))
 
 
 def _share(value: Column, pattern: str) -> Column:
