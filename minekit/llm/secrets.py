@@ -18,13 +18,29 @@ from pyspark.sql import functions as F
 from minekit.llm.skew import stored
 
 # '=' only pads the end of a value; elsewhere it parts a name from its value.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+# A private key in its armour is one candidate, whole or cut off; the bounds keep the matcher's stack small.
+ARMOUR = r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+KEY_BODY = (
+    r"(?:[^-]++(?:-(?!----)[^-]*+){0,200}+(?=-----END)|"
+    r"(?:\s|\\[nr]){0,8}[A-Za-z0-9+/=]{16,}+(?:(?:\s|\\[nr]){1,8}[A-Za-z0-9+/=]{16,}+){0,500}+)"
+)
+CANDIDATE = f"{ARMOUR}{KEY_BODY}|{RUN}"
+LEAD = f"^{ARMOUR}"  # what of a match comes before the value
 CONTEXT = 48  # characters looked at on either side
 NEARBY = 24  # pieces of text on either side that surely hold so many characters
 MAX_LABELLED = 20_000
 TREES, DEPTH = 30, 6
 CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|signature)"
 ASSIGNED = CREDENTIAL + r"""[\w.\[\]"'-]*\s*(=>|:=|=|:)\s*["'`]?$"""
+# Keys whose form alone tells what they are.
+KNOWN = (
+    r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|"
+    r"sk-[\w-]{20,}|xox[abeoprs]-[\w-]{10,}|AIza[\w-]{35}|npm_[A-Za-z0-9]{36}|eyJ[\w-]{14,})"
+)
+UUID = r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+# Words and numbers do not change like this inside.
+RANDOM = r"[0-9][A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z]"
 HARMLESS = r"(?i)(example|sample|dummy|placeholder|changeme|fake|test|redacted|checksum|sha\d*|md5|commit|uuid|phone|order)"
 # Parts of ordinary words and identifiers; what they cover is not random.
 COMMON_WORDS = (
@@ -43,27 +59,31 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(path).cast("string").alias("path"),
-        F.regexp_extract_all(whole, F.lit(CANDIDATE), 0).alias("_values"), F.split(whole, CANDIDATE, -1).alias("_between"),
+        F.regexp_extract_all(whole, F.lit(CANDIDATE), 0).alias("_found"), F.split(whole, CANDIDATE, -1).alias("_between"),
     )
     # The text as pieces, in turn what stands between candidates and a candidate; only the ends of long pieces matter.
     def ends(piece: Column) -> Column:
         cut = F.concat(F.substring(piece, 1, CONTEXT), F.substring(piece, -CONTEXT, CONTEXT))
         return F.when(F.length(piece) > 2 * CONTEXT, cut).otherwise(piece)
 
-    pieces = F.flatten(F.transform("_between", lambda b, i: F.array(ends(b), ends(F.coalesce(F.get("_values", i), F.lit(""))))))
-    found = found.select("doc_id", "text_hash", "path", "_values", pieces.alias("_pieces"))
+    pieces = F.flatten(F.transform("_between", lambda b, i: F.array(ends(b), ends(F.coalesce(F.get("_found", i), F.lit(""))))))
+    found = found.select("doc_id", "text_hash", "path", "_found", pieces.alias("_pieces"))
 
     def surrounded(x: Column) -> Column:
         at = 2 * x["ordinal"] + 1
         first = F.greatest(at - NEARBY, F.lit(1))
-        before = F.array_join(F.slice("_pieces", first, at - first + 1), "")
+        before = F.concat(F.array_join(F.slice("_pieces", first, at - first + 1), ""), x["lead"])
         after = F.array_join(F.slice("_pieces", at + 2, F.lit(NEARBY)), "")
         return F.struct(
             x["ordinal"].alias("ordinal"), x["value"].alias("value"),
             F.substring(before, -CONTEXT, CONTEXT).alias("before"), F.substring(after, 1, CONTEXT).alias("after"),
         )
 
-    each = F.filter(F.transform("_values", lambda v, i: F.struct(i.alias("ordinal"), v.alias("value"))), lambda x: x["value"].rlike("[0-9]"))
+    def parted(match: Column, i: Column) -> Column:
+        value = F.regexp_replace(match, LEAD, "")
+        return F.struct(i.alias("ordinal"), value.alias("value"), F.substring(match, F.lit(1), F.length(match) - F.length(value)).alias("lead"))
+
+    each = F.filter(F.transform("_found", parted), lambda x: x["value"].rlike("[0-9]"))
     return found.select("doc_id", "text_hash", "path", F.inline(F.transform(each, surrounded)))
 
 
@@ -72,6 +92,11 @@ def _share(value: Column, pattern: str) -> Column:
     return 1 - F.length(F.regexp_replace(value, pattern, "")) / F.length(value)
 
 
+def _known() -> Column:
+    """Whether the candidate is a key by its form or by its armour."""
+    return F.col("value").rlike(KNOWN) | (F.col("before").rlike(f"{ARMOUR}$") & F.col("value").rlike("[A-Za-z0-9+/=]{16}"))
+
+
 def features() -> dict[str, Column]:
     """What the forest sees of a candidate; never null."""
     value, path = F.col("value"), F.coalesce("path", F.lit(""))
@@ -85,6 +110,7 @@ def features() -> dict[str, Column]:
         "marks": _share(value, "[^A-Za-z0-9]"),
         "hexadecimal": value.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double"),
         "words": _share(F.lower(value), "|".join(sorted(COMMON_WORDS, key=len, reverse=True))),
+        "known": _known().cast("double"),
         "assigned": F.col("before").rlike(ASSIGNED).cast("double"),
         "credential": around.rlike(CREDENTIAL).cast("double"),
         "harmless": around.rlike(HARMLESS).cast("double"),
@@ -96,12 +122,14 @@ def features() -> dict[str, Column]:
 def label_clear_findings(found: DataFrame) -> DataFrame:
     """``found`` plus ``label`` for the candidates that a rule can settle; others are left out.
 
-    1: assigned to the name of a credential, with letters and digits mixed and nothing harmless around it.  0: only digits,
-    or no credential's name around it.  People's verdicts on findings are better where there are any.
+    1: a key by its form, or assigned to the name of a credential, with letters and digits mixed; nothing harmless around it.
+    0: only digits; or an identifier or words and numbers, with no credential's name around.  A random-looking string without
+    a name may be either.  People's verdicts on findings are better where there are any.
     """
     value, around = F.col("value"), F.concat_ws(" ", "before", "after")
-    secret = F.col("before").rlike(ASSIGNED) & value.rlike("[A-Za-z]") & ~around.rlike(HARMLESS)
-    clear = F.when(secret, 1.0).when(~value.rlike("[A-Za-z]") | ~around.rlike(CREDENTIAL), 0.0)
+    secret = (_known() | (F.col("before").rlike(ASSIGNED) & value.rlike("[A-Za-z]"))) & ~around.rlike(HARMLESS)
+    plain = ~_known() & ~around.rlike(CREDENTIAL) & (value.rlike(UUID) | ~value.rlike(RANDOM))
+    clear = F.when(secret, 1.0).when(~value.rlike("[A-Za-z]") | plain, 0.0)
     return found.withColumn("label", clear).where("label is not null")
 
 
