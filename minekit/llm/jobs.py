@@ -76,7 +76,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strings in documents that look like keys, and which of them are secrets; values are shown as digests."""
     found = secrets.scan(load_table(spark, data_dir, "documents"))
-    shown = F.concat(F.substring("value", 1, 4), F.lit("..."))
+    shown = F.concat(F.substring("value", F.lit(1), F.least(F.lit(4), F.floor(F.length("value") / 4).cast("int"))), F.lit("..."))
     return found.select("doc_id", "ordinal", shown.alias("begins"), F.length("value").alias("length"), F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"), "score", "secret")
 
 

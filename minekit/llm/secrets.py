@@ -1,6 +1,7 @@
 """Secrets in texts: candidate strings judged by a random forest.
 
-A candidate is a long run of letters, digits and the marks of encoded keys, with at least one digit.  Most are
+A candidate is a long run of letters, digits and the marks of encoded keys, with at least one digit, or
+whatever is assigned to the name of a credential.  Most are
 harmless (numbers, identifiers, digests), so a random forest looks at each: its length, how
 often it changes between kinds of characters, how much of it common words cover, the path of its
 document and the words around it.  The forest is fitted on labelled findings.  All of it runs as
@@ -25,14 +26,30 @@ KEY_BODY = (
     r"(?:[^-]++(?:-(?!----)[^-]*+){0,200}+(?=-----END)|"
     r"(?:\s|\\[nr]){0,8}[A-Za-z0-9+/=]{16,}+(?:(?:\s|\\[nr]){1,8}[A-Za-z0-9+/=]{16,}+){0,500}+)"
 )
-CANDIDATE = f"{ARMOUR}{KEY_BODY}|{RUN}"
-LEAD = f"^{ARMOUR}"  # what of a match comes before the value
-CONTEXT = 48  # characters looked at on either side
-NEARBY = 24  # pieces of text on either side that surely hold so many characters
+NAMES = (
+    r"token(?!i[sz])|secret(?!ar)|passw|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|bearer|credential|signature"
+)
+# The name of a credential up to what is assigned to it; from the word in NAMES on it fits into CONTEXT.
+NAMED = (
+    rf"""(?<![\w+/.-])[\w+/.-]*?(?i:{NAMES})[\w.\[\]"'-]{{0,24}}+[ \t]{{0,8}}(?:=>|:=|=|:)(?!=)[ \t]{{0,8}}(?:(?i:bearer|basic|token)[ \t]{{1,2}})?"""
+)
+QUOTED = "|".join(rf"{q}(?:[^{q}\\\r\n]{{1,4096}}+|\\[^\r\n]){{1,200}}+(?={q})" for q in "\"'`")
+# Without quotes a value ends before white space, a closing mark or the next name=value.
+BARE = r"""["'`]?[^\s"'`]{1,4096}?(?=[,;)\]}.&]*(?:[\s"'`<]|\z)|[,;&][\w.%-]+=)"""
+CANDIDATE = f"{ARMOUR}{KEY_BODY}|{NAMED}(?:{QUOTED}|{BARE})|{RUN}"
+LEAD = rf"""^(?:{ARMOUR}|{NAMED}["'`]?(?=[\s\S]))"""  # what of a match comes before the value
+CONTEXT = 64  # characters looked at on either side
+NEARBY = 32  # pieces of text on either side that surely hold so many characters
 MAX_LABELLED = 20_000
 TREES, DEPTH = 30, 6
-CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|signature)"
-ASSIGNED = CREDENTIAL + r"""[\w.\[\]"'-]*\s*(=>|:=|=|:)\s*["'`]?$"""
+CREDENTIAL = f"(?i)({NAMES})"
+ASSIGNED = CREDENTIAL + r"""[\w.\[\]"'-]*\s*(=>|:=|=|:)\s*((bearer|basic|token)\s+)?["'`]?$"""
+LONG = 16  # from this length on a value stands for itself wherever it occurs
+# Assigned without quotes: literals, types, calls and references to where the value is kept.
+REFERENCE = (
+    r"^(?:(?i:true|false|null|none|nil|undefined|str|string|int|bool|boolean|required|optional)$|[$]?[{(<]|[$][A-Z_]+$|%\w+%$|"
+    r"[A-Za-z_][\w.]*[(\[]|(?:self|this|os|process|config|env|settings)\.)"
+)
 # Keys whose form alone tells what they are.
 KNOWN = (
     r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|"
@@ -83,7 +100,7 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
         value = F.regexp_replace(match, LEAD, "")
         return F.struct(i.alias("ordinal"), value.alias("value"), F.substring(match, F.lit(1), F.length(match) - F.length(value)).alias("lead"))
 
-    each = F.filter(F.transform("_found", parted), lambda x: x["value"].rlike("[0-9]"))
+    each = F.filter(F.transform("_found", parted), lambda x: x["value"].rlike("[0-9]") | (x["lead"] != ""))
     return found.select("doc_id", "text_hash", "path", F.inline(F.transform(each, surrounded)))
 
 
@@ -97,6 +114,12 @@ def _known() -> Column:
     return F.col("value").rlike(KNOWN) | (F.col("before").rlike(f"{ARMOUR}$") & F.col("value").rlike("[A-Za-z0-9+/=]{16}"))
 
 
+def _plain() -> Column:
+    """Whether the value stands without quotes and is a word of running text, a literal or a reference."""
+    prose = F.col("value").rlike("^[A-Za-z][a-z]*$") & F.col("after").rlike("^[,.]? [a-z]+([ ,.]|$)")
+    return ~F.col("before").rlike("[\"'`]$") & (prose | F.col("value").rlike(REFERENCE) | F.col("value").rlike(r"^\p{Punct}{1,3}$"))
+
+
 def features() -> dict[str, Column]:
     """What the forest sees of a candidate; never null."""
     value, path = F.col("value"), F.coalesce("path", F.lit(""))
@@ -112,6 +135,7 @@ def features() -> dict[str, Column]:
         "words": _share(F.lower(value), "|".join(sorted(COMMON_WORDS, key=len, reverse=True))),
         "known": _known().cast("double"),
         "assigned": F.col("before").rlike(ASSIGNED).cast("double"),
+        "plain": _plain().cast("double"),
         "credential": around.rlike(CREDENTIAL).cast("double"),
         "harmless": around.rlike(HARMLESS).cast("double"),
         "path_test": path.rlike(r"(?i)(test|example|sample|fixture|mock|docs?)(/|_|\.|$)").cast("double"),
@@ -122,14 +146,17 @@ def features() -> dict[str, Column]:
 def label_clear_findings(found: DataFrame) -> DataFrame:
     """``found`` plus ``label`` for the candidates that a rule can settle; others are left out.
 
-    1: a key by its form, or assigned to the name of a credential, with letters and digits mixed; nothing harmless around it.
-    0: only digits; or an identifier or words and numbers, with no credential's name around.  A random-looking string without
-    a name may be either.  People's verdicts on findings are better where there are any.
+    1: a key by its form, or assigned to the name of a credential, with letters and digits mixed or long and in quotes; nothing
+    harmless around it.  0: a word, literal or reference in place of a value; or only digits, or an identifier or words and
+    numbers, with no credential's name around.  A random-looking string without a name may be either, and so may a short
+    word or number with one.  People's verdicts on findings are better where there are any.
     """
     value, around = F.col("value"), F.concat_ws(" ", "before", "after")
-    secret = (_known() | (F.col("before").rlike(ASSIGNED) & value.rlike("[A-Za-z]"))) & ~around.rlike(HARMLESS)
-    plain = ~_known() & ~around.rlike(CREDENTIAL) & (value.rlike(UUID) | ~value.rlike(RANDOM))
-    clear = F.when(secret, 1.0).when(~value.rlike("[A-Za-z]") | plain, 0.0)
+    assigned, letters = F.col("before").rlike(ASSIGNED), value.rlike("[A-Za-z]")
+    quoted_key = F.col("before").rlike("[\"'`]$") & value.rlike(f"^[A-Za-z]{{{LONG},}}$") & (features()["words"] < 0.5)
+    secret = (_known() | (assigned & ~_plain() & ((letters & value.rlike("[0-9]")) | quoted_key))) & ~around.rlike(HARMLESS)
+    usual = ~_known() & ~around.rlike(CREDENTIAL) & (value.rlike(UUID) | ~value.rlike(RANDOM))
+    clear = F.when(secret, 1.0).when((~letters & ~assigned) | (assigned & _plain()) | usual, 0.0)
     return found.withColumn("label", clear).where("label is not null")
 
 
@@ -168,10 +195,16 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str = "doc_
 
 
 def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``docs`` (doc_id, text, source, ...) with every secret in ``text`` replaced by ``mask``; no row is dropped."""
-    secrets = scan(docs).where("secret").groupBy("doc_id", "text_hash").agg(F.collect_set("value").alias("_secrets"))
+    """``docs`` (doc_id, text, source, ...) with every secret in ``text`` replaced by ``mask``; no row is dropped.
+
+    A short value is replaced only where it is assigned, as the same few characters may mean something else elsewhere.
+    """
+    name = F.when(F.length("value") < LONG, F.regexp_extract("before", ASSIGNED, 0)).otherwise("")
+    following = F.when(F.length("value") < LONG, F.substring("after", 1, 1)).otherwise("")
+    change = F.struct(F.concat(name, "value", following).alias("old"), F.concat(name, F.lit(mask), following).alias("new"))
+    secrets = scan(docs).where("secret").groupBy("doc_id", "text_hash").agg(F.collect_set(change).alias("_secrets"))
     secrets = secrets.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.sort_array("_secrets", False).alias("_secrets"))
-    masked = F.aggregate("_secrets", F.col("text"), lambda t, v: F.replace(t, v, F.lit(mask)))
+    masked = F.aggregate("_secrets", F.col("text"), lambda t, v: F.replace(t, v["old"], v["new"]))
     return docs.join(
         secrets, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left"
     ).withColumn("text", F.coalesce(masked, F.col("text"))).select(docs.columns)
