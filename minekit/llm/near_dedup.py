@@ -207,7 +207,8 @@ def near_duplicates(
     linked.  Null texts and texts without words are linked with nothing.
 
     Returns ``doc_id, n_shingles, component_id`` (the smallest id reachable over links),
-    ``kept`` (doc_id = component_id) and ``text_hash``.  A row whose id is null forms no
+    ``kept`` (doc_id = component_id), ``text_hash`` and ``first``, which is true for exactly one row of
+    each component: one of those with the smallest id, null last.  A row whose id is null forms no
     component id unless all ids of its component are null.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
@@ -272,16 +273,20 @@ def near_duplicates(
     named = named.select("set_key", F.coalesce("root", "node").alias("root"))
     rows = sketches.select("doc_id", "n_shingles", "text_hash", "set_key", "_row").join(named, "set_key", "left")
     rows = stored(rows.withColumn("root", F.coalesce("root", "_row")))
-    smallest = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("_n")).where("_n > 1")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    smallest = rows.groupBy("root").agg(
+        F.min("doc_id").alias("component_id"), F.count("*").alias("_n"), F.min(order)["_row"].alias("_first")
+    ).where("_n > 1")
     return rows.join(smallest, "root", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("_n").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("_n").isNull()).alias("kept"),
         "text_hash",
+        F.coalesce(F.col("_row") == F.col("_first"), F.lit(True)).alias("first"),
     )
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents that stay, one of each component, with all their columns."""
-    return keep_rows(docs, near_duplicates(docs, width, similarity).where("kept"), "doc_id", "text")
+    return keep_rows(docs, near_duplicates(docs, width, similarity).where("first"), "doc_id", "text")

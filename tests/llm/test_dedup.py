@@ -86,6 +86,13 @@ def test_near_copies_equal_all_pairs(spark, width):
     assert sorted(str((r["doc_id"], r["n_shingles"], r["component_id"])) for r in found.collect()) == sorted(want)
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    words = [[f"{group}{n}" for n in range(60)] for group in "ab"]
+    rows = [(None, " ".join(words[0] + [end])) for end in "xyz"] + [(i, " ".join(words[1] + [end])) for i, end in ((1, "x"), (1, "y"), (2, "z"))]
+    kept = near_dedup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:2]) for r in kept) == [(0, "a0"), (1, "b0")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(none).count() == near_dedup.near_duplicates(none).count() == 0
