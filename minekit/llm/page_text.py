@@ -45,16 +45,28 @@ ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
+# Why an element is left out: by its name or repeated content, which what it holds can overrule, or for good.
+DOUBTFUL, SURELY = 1, 2
 HOLDS_P = {"button", "td", "th", "table", "object", "caption"}
 
 
 class PageTree(HTMLParser):
-    """Reads one page: its blocks of text, and the nodes of the style tree with the text below them."""
+    """Reads one page: its blocks of text, and the nodes of the style tree with the text below them.
 
-    def __init__(self, cut: frozenset[int] = frozenset()) -> None:
+    A name like "no-sidebar" may belong to a wrapper of the whole page.  So no branch with an article or main element is
+    left out for its name, nor, on pages without these, one with most of the text; such pages are read again with it.
+    """
+
+    def __init__(self, cut: frozenset[int] = frozenset(), spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.cut = cut
-        self.open: list[tuple[str, str, int, bool, int]] = []  # tag, path, node, dropped, blocks before it
+        self.spared = spared
+        self.open: list[tuple[str, str, int, int, int, int]] = []  # tag, path, node, dropped, blocks before it, number
+        self.count = self.kept = 0
+        self.doubtful: dict[int, int] = {}  # characters below elements left out in doubt
+        self.holding: set[int] = set()  # those of them with an article or main element
+        self.repeated: set[int] = set()  # elements whose content is unimportant on this site
+        self.has_main = False
         self.blocks: list[str] = []
         self.parts: list[str] = []
         self.nodes: dict[int, int] = {}
@@ -66,6 +78,11 @@ class PageTree(HTMLParser):
         self.end_block()
         while self.open:
             self.end_element()
+        if not self.spared and self.doubtful:
+            half = (self.kept + self.doubtful.get(0, 0)) / 2
+            most = set() if self.has_main else {n for n, size in self.doubtful.items() if n and n not in self.repeated and size > half}
+            if spared := self.holding | most:
+                return PageTree(self.cut, frozenset(spared)).read(html)
         return self
 
     def end_block(self) -> None:
@@ -75,7 +92,10 @@ class PageTree(HTMLParser):
             self.parts = []
 
     def end_element(self) -> None:
-        tag, _, node, dropped, before = self.open.pop()
+        tag, _, node, dropped, before, number = self.open.pop()
+        if dropped == DOUBTFUL:
+            above = self.open[-1][5] if self.open and self.open[-1][3] == DOUBTFUL else 0
+            self.doubtful[above] = self.doubtful.get(above, 0) + self.doubtful.setdefault(number, 0)
         self.in_main -= tag in MAIN
         if tag not in INLINE:
             self.end_block()
@@ -102,9 +122,10 @@ class PageTree(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        name, path, dropped = tag, self.open[-1][1] if self.open else "", bool(self.open) and self.open[-1][3]
+        name, path, dropped = tag, self.open[-1][1] if self.open else "", self.open[-1][3] if self.open else 0
+        self.count += 1
         if tag in INLINE and not attrs:
-            self.open.append((tag, path, 0, dropped, 0))
+            self.open.append((tag, path, 0, dropped, 0, self.count))
             return
         shown = dict(attrs)
         label = f"{shown.get('class') or ''} {shown.get('id') or ''} {shown.get('role') or ''}"
@@ -112,15 +133,20 @@ class PageTree(HTMLParser):
             name += "." + re.sub(r"\d+", "0", label)
         path = f"{path}/{name}"
         node = xxhash.xxh64_intdigest(path) >> 1
-        if not dropped and tag not in ("html", "body"):
-            dropped = (
-                tag in FURNITURE
-                or (tag == "header" and not self.in_main)
-                or (tag not in MAIN and (FURNITURE_NAMES.search(label) is not None or "hidden" in shown))
-                or (node in self.cut and not self.in_main and tag not in MAIN)
-            )
+        if dropped != SURELY and tag not in ("html", "body"):
+            if tag in FURNITURE or (tag == "header" and not self.in_main) or (tag not in MAIN and "hidden" in shown):
+                dropped = SURELY
+            elif tag not in MAIN and self.count not in self.spared:
+                if node in self.cut and not self.in_main:
+                    self.repeated.add(self.count)
+                    dropped = DOUBTFUL
+                elif FURNITURE_NAMES.search(label):
+                    dropped = DOUBTFUL
+        if tag in MAIN and dropped != SURELY:
+            self.has_main = True
+            self.holding.update(element[5] for element in self.open if element[3] == DOUBTFUL)
         self.in_main += tag in MAIN
-        self.open.append((tag, path, node, dropped, len(self.blocks)))
+        self.open.append((tag, path, node, dropped, len(self.blocks), self.count))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
@@ -134,8 +160,12 @@ class PageTree(HTMLParser):
             self.parts.append(" ")
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][3]):
+        dropped, number = (self.open[-1][3], self.open[-1][5]) if self.open else (0, 0)
+        if not dropped:
             self.parts.append(data)
+            self.kept += len(data.strip())
+        elif dropped == DOUBTFUL:
+            self.doubtful[number] = self.doubtful.get(number, 0) + len(data.strip())
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:

@@ -36,6 +36,16 @@ def test_main_text_leaves_furniture_out(spark):
     assert (found[90], found[91], found[92], found[None]) == (("", 0), ("", 0), ("plain text <", 12), ("x", 1))
 
 
+def test_names_of_layouts_do_not_drop_the_text():
+    def text(html):
+        return " ".join(page_text.PageTree().read(html).blocks)
+
+    for name in ("site has-sidebar", "content no-sidebar", "layout sidebar-right"):
+        assert text(f"<div class='{name}'><div class='ad'>Buy</div><nav>Home</nav><article><p>Whole text</article></div>") == "Whole text"
+        assert text(f"<div class='{name}'><div><p>A text of some length</div><div class='ad'>Buy</div></div><p>End") == "A text of some length End"
+    assert text("<main>Short</main><div class='comments'>Much longer than the text</div>") == "Short"
+
+
 def test_rules_and_distrust(spark):
     rows = [(1, "http://Bad.com/x/1?q", ""), (2, "http://friend.org/", '<a href="http://bad.com/x">b</a>'), (3, "http://fine.org/", '<a href="/x">b</a>')]
     rows += [(4, "http://sub.good.com/a", ""), (5, None, None), (6, "nothing", "x"), (7, "http://good.com", "")]
