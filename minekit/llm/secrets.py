@@ -30,8 +30,10 @@ NAMES = (
     r"token(?!i[sz])|secret(?!ar)|passw|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|bearer|credential|signature"
 )
 # The name of a credential up to what is assigned to it; from the word in NAMES on it fits into CONTEXT.
+# The first line passes quickly over words to which nothing is assigned.
 NAMED = (
-    rf"""(?<![\w+/.-])[\w+/.-]*?(?i:{NAMES})[\w.\[\]"'-]{{0,24}}+[ \t]{{0,8}}(?:=>|:=|=|:)(?!=)[ \t]{{0,8}}(?:(?i:bearer|basic|token)[ \t]{{1,2}})?"""
+    r"""(?<![\w+/.-])(?=[\w+/.-][\w+/.\[\]"'-]*+(?:.(?i:key)[\w.\[\]"'-]*+)?[ \t]{0,8}[=:])"""
+    rf"""[\w+/.-]*?(?i:{NAMES})[\w.\[\]"'-]{{0,24}}+[ \t]{{0,8}}(?:=>|:=|=|:)(?!=)[ \t]{{0,8}}(?:(?i:bearer|basic|token)[ \t]{{1,2}})?"""
 )
 QUOTED = "|".join(rf"{q}(?:[^{q}\\\r\n]{{1,4096}}+|\\[^\r\n]){{1,200}}+(?={q})" for q in "\"'`")
 # Without quotes a value ends before white space, a closing mark or the next name=value.
