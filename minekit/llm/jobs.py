@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minekit.llm import bpe, exact_dedup, near_dedup, neighbours, packing, page_text, quality, secrets, sharding, url_filter
+from minekit.llm import (
+    bpe, exact_dedup, lexical_search, near_dedup, neighbours, packing, page_text, quality, secrets, sharding, token_files, url_filter,
+)
 from minekit.sources.tables import load_table
+from minekit.workspace import checkpoint_root
 
 SHARDS = 24
 URL_RULES = [
@@ -83,3 +87,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 8,192 characters."""
     return packing.pack(load_table(spark, data_dir, "documents"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in files written below the checkpoint folder, as read back from these."""
+    spec = bpe.read_tokenizer(tokenizer or os.environ["TOKENIZER_DIR"])
+    folder = f"{checkpoint_root(spark)}/minekit/tokens-{uuid.uuid4().hex}"
+    token_files.write_token_files(load_table(spark, data_dir, "documents"), spec, folder, end_id=2)
+    return token_files.read_token_files(spark, folder, digests=True)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that best match the terms of each benchmark item."""
+    return lexical_search.search(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
