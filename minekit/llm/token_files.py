@@ -2,23 +2,25 @@
 
 Ids are numbered anew by how often the whole corpus uses them, the most frequent one first.  A
 number takes one to four bytes; how many is said by two bits in a control byte for each four numbers.
-Control bytes and data bytes lie apart, so that a table with one row for each control byte decodes them all at once.
+A document's control bytes and data bytes lie apart, so that a table with one row for each control byte decodes it at once.
 
 A folder of token files has two parts.  ``vocabulary`` is a Parquet table ``rank, id, n``.  ``ids`` holds
 the files; read in order of name they hold the documents in ascending order of id.  A file is a row of blocks,
 each followed by a line feed.  All numbers in a block are little-endian:
 
-- five of 64 bits: its place (the number of its file << 32 | its number in there), documents, ids, data bytes, 0
-- for each document its id (64 bits), then for each the number of its ids (64 bits), then for each 1, or 0 if its id is null (8 bits)
-- the control bytes (the first number has the lowest bits), then the data bytes
+- four of 64 bits: its place (the number of its file << 32 | its number in there), documents, ids, bytes of all documents
+- for each document four of 64 bits: its id, 1 or 0 if its id is null, how many ids it has, how many bytes
+- for each document its control bytes (the first number has the lowest bits) and its data bytes
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from minekit.llm.skew import row_ids
 from minekit.llm.words import portions
+from minekit.workspace import checkpoint_root
 
 IDS_PER_BLOCK = 1 << 20  # a block ends with the document that reaches this size
 IDS_PER_FILE = 1 << 24
-CHUNKS_KEPT = 400_000  # pieces between white space whose ids a worker keeps, twice at most
+CHUNKS_KEPT = 800_000  # pieces between white space whose ids a worker keeps; beyond that the store is emptied and filled anew
 CHARS_AT_ONCE = 8_000_000
 
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -69,8 +71,11 @@ class ChunkEncoder:
         self.library.no_padding()
         special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
-        self.recent: dict[str, np.ndarray] = {}
-        self.older: dict[str, np.ndarray] = {}
+        self.empty()
+
+    def empty(self) -> None:
+        self.numbers: dict[str, int] = {}  # chunk i has ids[ends[i - 1]:ends[i]]
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def chunks(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """What stands between white space in all texts, special tokens apart, and how many such chunks each text has."""
@@ -81,28 +86,27 @@ class ChunkEncoder:
             split = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
         return split.flatten(), split.value_lengths().to_numpy()
 
-    def ids_of(self, chunks: list[str]) -> list[np.ndarray]:
-        if len(self.recent) > CHUNKS_KEPT:
-            self.recent, self.older = {}, self.recent
-        for chunk in chunks:
-            if chunk not in self.recent and chunk in self.older:
-                self.recent[chunk] = self.older[chunk]
-        new = [c for c in chunks if c not in self.recent]
-        for chunk, encoded in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.recent[chunk] = np.array(encoded.ids, np.uint32)
-        return [self.recent[c] for c in chunks]
+    def look_up(self, chunks: list[str]) -> np.ndarray:
+        """The number of each chunk in the store."""
+        if len(self.numbers) > CHUNKS_KEPT:
+            self.empty()
+        new = [c for c in chunks if c not in self.numbers]
+        if new:
+            found = [e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)]
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
+            self.ends = np.concatenate([self.ends, np.cumsum(list(map(len, found))) + len(self.ids)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        return np.fromiter(map(self.numbers.__getitem__, chunks), np.int64, len(chunks))
 
     def encode(self, texts: list[str], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each text, and where each text ends."""
         chunks, per_text = self.chunks(texts)
         coded = chunks.dictionary_encode()
-        known = self.ids_of(coded.dictionary.to_pylist())
-        sizes = np.array([len(ids) for ids in known], np.int64)
-        at = coded.indices.to_numpy()
-        lengths = sizes[at]
+        number = self.look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        begins = np.r_[0, self.ends][number]
+        lengths = self.ends[number] - begins
         ends = np.cumsum(lengths)
-        begins = (np.cumsum(sizes) - sizes)[at] - (ends - lengths)  # in the ids of all distinct chunks, less what came before
-        ids = np.concatenate([np.zeros(0, np.uint32), *known])[np.repeat(begins, lengths) + np.arange(lengths.sum())]
+        ids = self.ids[np.repeat(begins - (ends - lengths), lengths) + np.arange(lengths.sum())]
         text_ends = np.r_[0, ends][np.cumsum(per_text)]
         if end_id is None:
             return ids, text_ends
@@ -166,59 +170,60 @@ def write_token_files(
     none are added.  ``end_id`` follows each document.  Null and empty texts have no other ids.  ``doc_id`` is an integer;
     null ids come first, rows of one id keep their order.  Other columns are left out.
     """
-    tokens = row_ids(token_ids(docs, spec, end_id, doc_id, text))
-    used = vocabulary(tokens)
     spark = docs.sparkSession
+    folder = f"{checkpoint_root(spark)}/minekit/steps/{uuid.uuid4().hex}"
+    token_ids(docs, spec, end_id, doc_id, text).withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    tokens = spark.read.parquet(folder)
+    used = vocabulary(tokens)
     table = spark.createDataFrame([(rank, int(i), int(n)) for rank, (i, n) in enumerate(used)], "rank int, id int, n long")
     table.coalesce(1).write.parquet(f"{path}/vocabulary")
     ranks = np.zeros(used[:, 0].max(initial=0) + 1, np.uint32)
     ranks[used[:, 0]] = np.arange(len(used))
     shared = spark.sparkContext.broadcast(ranks)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, sizes = numbers_in(batch.column(2))
+            ends = np.cumsum(sizes).tolist()
+            packed = [b"".join(pack_numbers(part)) for part in np.split(shared.value[numbers], ends[:-1])] if ends else []
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "_row", "n", "packed"])
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId() << 32
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        heads: list[list[int]] = []
+        packed: list[bytes] = []
+        size = 0
 
         def block() -> pa.RecordBatch:
-            ids, known, sizes, numbers = map(np.concatenate, zip(*held, strict=True))
-            control, data = pack_numbers(numbers)
-            head = np.array([place, len(ids), len(numbers), len(data), 0], "<i8")
-            whole = b"".join([head.tobytes(), ids.astype("<i8").tobytes(), sizes.astype("<i8").tobytes(), known.astype(np.uint8).tobytes(), control, data])
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array([whole], pa.binary())], ["block"])
+            head = np.array([[place, len(heads), size, sum(map(len, packed))], *heads], "<i8").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([b"".join([head, *packed])], pa.binary())], ["block"])
 
         for batch in batches:
-            numbers, sizes = numbers_in(batch.column(1))
-            ends = np.cumsum(sizes)
-            ids, known = batch.column(0).fill_null(0).to_numpy(), batch.column(0).is_valid().to_numpy(zero_copy_only=False)
-            first = 0
-            while first < len(ids):
-                free = IDS_PER_BLOCK - sum(len(h[3]) for h in held)
-                begin = ends[first] - sizes[first]
-                last = min(int(np.searchsorted(ends, begin + free)) + 1, len(ids))
-                held.append((ids[first:last], known[first:last], sizes[first:last], shared.value[numbers[begin : ends[last - 1]]]))
-                first = last
-                if sum(len(h[3]) for h in held) >= IDS_PER_BLOCK:
+            for doc, n, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                heads.append([doc or 0, doc is not None, n, len(data)])
+                packed.append(data)
+                size += n
+                if size >= IDS_PER_BLOCK:
                     yield block()
-                    place += 1
-        if held:
+                    heads, packed, size, place = [], [], 0, place + 1
+        if heads:
             yield block()
 
     files = max(1, -(-int(used[:, 1].sum()) // ids_per_file))
-    ordered = tokens.repartitionByRange(files, "doc_id", "_row").sortWithinPartitions("doc_id", "_row").select("doc_id", "ids")
+    rows = tokens.select("doc_id", "_row", "ids").mapInArrow(pack, "doc_id long, _row long, n long, packed binary")
+    ordered = rows.repartitionByRange(files, "doc_id", "_row").sortWithinPartitions("doc_id", "_row").select("doc_id", "n", "packed")
     # The text writer puts out the bytes as they are and a line feed after each block.
-    packed = ordered.mapInArrow(blocks, "block binary").select(F.col("block").cast("string"))
-    packed.write.option("maxRecordsPerFile", max(1, 2 * ids_per_file // IDS_PER_BLOCK)).text(f"{path}/ids")
+    lines = ordered.mapInArrow(blocks, "block binary").select(F.col("block").cast("string"))
+    lines.write.option("maxRecordsPerFile", max(1, 2 * ids_per_file // IDS_PER_BLOCK)).text(f"{path}/ids")
 
 
 def file_blocks(content: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """The head of each block in a file, and where what follows it begins."""
     at = 0
     while at < len(content):
-        head = np.frombuffer(content[at : at + 40].tobytes(), "<i8")
-        yield head, at + 40
-        _, docs, numbers, data, _ = head.tolist()
-        at += 40 + 17 * docs + -(-numbers // 4) + data + 1
+        head = np.frombuffer(content[at : at + 32].tobytes(), "<i8")
+        yield head, at + 32
+        at += 32 + 32 * int(head[1]) + int(head[3]) + 1
 
 
 def read_token_files(spark: SparkSession, path: str, digests: bool = False) -> DataFrame:
@@ -248,20 +253,20 @@ def read_token_files(spark: SparkSession, path: str, digests: bool = False) -> D
             for content, start in zip(batch.column(0), batch.column(1), strict=True):
                 whole, start = np.frombuffer(content.as_buffer(), np.uint8), start.as_py()
                 for head, at in file_blocks(whole):
-                    _, docs, count, size, _ = head.tolist()
-                    ids, counts = np.frombuffer(whole[at : at + 16 * docs].tobytes(), "<i8").reshape(2, docs)
-                    known = whole[at + 16 * docs : at + 17 * docs].astype(bool)
-                    control = at + 17 * docs
-                    data = control + -(-count // 4)
-                    numbers = shared.value[unpack_numbers(whole[control:data], whole[data : data + size], count)]
+                    at += 32 * int(head[1])
+                    ids, known, counts, sizes = np.frombuffer(whole[at - 32 * int(head[1]) : at].tobytes(), "<i8").reshape(-1, 4).T
+                    found = []
+                    for n, size in zip(counts.tolist(), sizes.tolist(), strict=True):
+                        data = at + -(-n // 4)
+                        found.append(shared.value[unpack_numbers(whole[at:data], whole[data : at + size], n)])
+                        at += size
                     offsets = np.r_[0, np.cumsum(counts)]
                     if digests:
-                        raw = memoryview(numbers.astype("<u4")).cast("B")
-                        last = pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], pa.int64())
+                        last = pa.array([zlib.crc32(f.astype("<u4")) for f in found], pa.int64())
                     else:
-                        last = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(numbers.astype(np.int32)))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids, mask=~known), pa.array(start + offsets[:-1]), pa.array(counts), last], names)
-                    start += count
+                        last = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found).astype(np.int32)))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids, mask=known == 0), pa.array(start + offsets[:-1]), pa.array(counts), last], names)
+                    start += int(head[2])
 
     names = ["doc_id", "start", "n_tokens", "ids_crc32" if digests else "ids"]
     outputs = "ids_crc32 long" if digests else "ids array<int>"
