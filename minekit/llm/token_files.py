@@ -20,7 +20,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +40,9 @@ CHARS_AT_ONCE = 8_000_000
 
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = regex.compile(r"[\x1C-\x1F]")  # white space for Arrow, but not for tokenizers
+LETTER_MARK = r"(\pL)([!-&(-/:-@\[-`{-~])"  # a mark other than an apostrophe after a letter
+BETWEEN = "\x01"  # has one id and stands between chunks that are encoded together
+CHUNKS_TOGETHER = 500
 # Row c: how many bytes the four numbers under control byte c have, and which of 4 x 4 bytes these are.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 PLACES = (np.arange(4) < SIZES[:, :, None]).reshape(256, 16)
@@ -62,7 +64,10 @@ def unpack_numbers(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes many texts at once with a tokenizer that drops white space: each distinct chunk between white space once."""
+    """Encodes many texts at once, each distinct chunk between white space once.
+
+    The tokenizer ignores the case of A-Z, drops white space and parts letters from marks, so that a space may part them too.
+    """
 
     def __init__(self, spec: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
@@ -71,6 +76,7 @@ class ChunkEncoder:
         self.library.no_padding()
         special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
+        (self.between,) = self.library.encode(BETWEEN, add_special_tokens=False).ids
         self.empty()
 
     def empty(self) -> None:
@@ -79,11 +85,15 @@ class ChunkEncoder:
 
     def chunks(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """What stands between white space in all texts, special tokens apart, and how many such chunks each text has."""
-        texts = [self.special.sub(r" \g<0> ", t) if "<" in t else t for t in texts]
-        if any(map(SEPARATORS.search, texts)):
-            split = pa.array([WHITE_SPACE.split(t) for t in texts], pa.list_(pa.string()))
+        special = [i for i, t in enumerate(texts) if "<" in t and self.special.search(t)]
+        parted = pc.replace_substring_regex(pc.ascii_lower(pa.array(texts, pa.string())), LETTER_MARK, r"\1 \2")
+        if special or any(map(SEPARATORS.search, texts)):
+            lowered = parted.to_pylist()
+            for i in special:
+                lowered[i] = self.special.sub(r" \g<0> ", texts[i])
+            split = pa.array([WHITE_SPACE.split(t) for t in lowered], pa.list_(pa.string()))
         else:
-            split = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+            split = pc.utf8_split_whitespace(parted)
         return split.flatten(), split.value_lengths().to_numpy()
 
     def look_up(self, chunks: list[str]) -> np.ndarray:
@@ -91,11 +101,19 @@ class ChunkEncoder:
         if len(self.numbers) > CHUNKS_KEPT:
             self.empty()
         new = [c for c in chunks if c not in self.numbers]
-        if new:
-            found = [e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)]
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-            self.ends = np.concatenate([self.ends, np.cumsum(list(map(len, found))) + len(self.ids)])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        odd = [c for c in new if BETWEEN in c]
+        if odd:
+            new = [c for c in new if BETWEEN not in c]
+        joined = [f" {BETWEEN} ".join([*new[i : i + CHUNKS_TOGETHER], ""]) for i in range(0, len(new), CHUNKS_TOGETHER)]
+        found = [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        last = np.flatnonzero(ids == self.between)
+        sizes = [np.diff(last, prepend=-1) - 1]
+        alone = [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(odd, add_special_tokens=False)]
+        sizes.append(np.array([len(a) for a in alone], np.int64))
+        self.numbers.update(zip(new + odd, range(len(self.numbers), len(self.numbers) + len(new) + len(odd)), strict=True))
+        self.ends = np.concatenate([self.ends, np.cumsum(np.concatenate(sizes)) + len(self.ids)])
+        self.ids = np.concatenate([self.ids, np.delete(ids, last), *alone])
         return np.fromiter(map(self.numbers.__getitem__, chunks), np.int64, len(chunks))
 
     def encode(self, texts: list[str], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -25,8 +25,8 @@ def test_files_hold_what_the_library_encodes(spark, scratch, monkeypatch):
     spec = bpe.read_tokenizer(os.environ["TOKENIZER_DIR"])
     library = Tokenizer.from_str(spec)
     texts = [None, "", " \n", "Hello, WORLD don't", "<|endoftext|>", "a<|startoftext|>b <|ENDOFTEXT|>", "ΑΣ ΟΔΟΣ Σ", "İstanbul x²³ ½ 12345"]
-    texts += ["été \x1c a\x1cb \x85 z", "日本語 😀😀", "aaaa aaaa!!!!", "long " * 30_000, "same", "same"]
-    rows = [(n * 7 % 13 if n else None, t, "x") for n, t in enumerate(texts)] + [(3, "an id twice", "x")]
+    texts += ["été \x1c a\x1cb \x85 z", "日本語 😀😀", "aaaa aaaa!!!!", "long " * 30_000, "same", "same", "x\x01y \x01 z\x01", "It's a,,b.c'S (d)e!", "I\u0307 A\u0300,=\u0338"]
+    rows = [(n * 7 % 17 if n else None, t, "x") for n, t in enumerate(texts)] + [(3, "an id twice", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     token_files.write_token_files(docs, spec, f"{scratch}/tokens", end_id=2, ids_per_file=1000)
     found = token_files.read_token_files(spark, f"{scratch}/tokens").orderBy("start").collect()
