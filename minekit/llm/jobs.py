@@ -35,8 +35,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law")
     )
-    tree = sharding.even_tree(SHARDS)
-    placed = sharding.assign_shards(docs, tree, sharding.with_new_region(tree, SHARDS))
+    placed = sharding.assign_shards(docs, sharding.even_tree(SHARDS), sharding.even_tree(SHARDS + 1))
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 

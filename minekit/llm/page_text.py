@@ -9,11 +9,11 @@ hardly varies while the pages do is furniture.  Branches that matter little are
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ BROADCAST_HOSTS = 2_000
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold main text.
-FURNITURE = set("aside audio button canvas datalist dialog embed fieldset footer form head iframe input map math menu nav noscript object option script select style svg template textarea title video".split())
+FURNITURE = set("aside audio button canvas datalist dialog embed fieldset footer head iframe input map math menu nav noscript object option script select style svg template textarea title video".split())
 MAIN = {"article", "main"}
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|hidden|login|masthead|menu|modal|"
@@ -40,6 +40,13 @@ FURNITURE_NAMES = re.compile(
     r"site-?header|skip|social|sponsor\w*|subscribe|tags|toolbar|widgets?)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Within an article only these names decide alone; the others need the style tree's agreement.
+OUTRIGHT_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|consent|cookies?|disqus|gdpr|newsletter|promo\w*|related|replies|respond|share|sharing|"
+    r"social|sponsor\w*|subscribe)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+COMMENT_END = re.compile("--!?>")
 # A start tag that ends open elements of these kinds, up to the nearest of the second ones.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
@@ -55,13 +62,18 @@ class PageTree(HTMLParser):
 
     A name like "no-sidebar" may belong to a wrapper of the whole page.  So no branch with an article or main element is
     left out for its name, nor, on pages without these, one with most of the text; such pages are read again with it.
+    Forms are treated likewise, as some sites put whole pages into one.
+
+    Whatever the page holds is read to its end: a comment or tag that is never closed takes the rest of the page, as in browsers.
     """
 
     def __init__(self, cut: frozenset[int] = frozenset(), spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.cut = cut
         self.spared = spared
-        self.open: list[tuple[str, str, int, int, int, int]] = []  # tag, path, node, dropped, blocks before it, number
+        self.open: list[tuple[str, int, int, int, int, int]] = []  # tag, hash of its path, node, dropped, blocks before it, number
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.in_tag = False
         self.count = self.kept = 0
         self.doubtful: dict[int, int] = {}  # characters below elements left out in doubt
         self.holding: set[int] = set()  # those of them with an article or main element
@@ -85,6 +97,31 @@ class PageTree(HTMLParser):
                 return PageTree(self.cut, frozenset(spared)).read(html)
         return self
 
+    def to_mark(self, i: int) -> int:
+        """The place after the next ``>``, or the page's end."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        if self.rawdata.startswith((">", "->"), i + 4):
+            return self.to_mark(i)
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self.to_mark(i)
+
+    def parse_pi(self, i: int) -> int:
+        return self.to_mark(i)
+
+    def parse_endtag(self, i: int) -> int:
+        return super().parse_endtag(i) if self.rawdata.find(">", i) > 0 else len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        self.in_tag = True
+        end = super().parse_starttag(i)
+        self.in_tag = False
+        return end if end >= 0 else self.to_mark(i)
+
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
@@ -93,6 +130,7 @@ class PageTree(HTMLParser):
 
     def end_element(self) -> None:
         tag, _, node, dropped, before, number = self.open.pop()
+        self.tags[tag] -= 1
         if dropped == DOUBTFUL:
             above = self.open[-1][5] if self.open and self.open[-1][3] == DOUBTFUL else 0
             self.doubtful[above] = self.doubtful.get(above, 0) + self.doubtful.setdefault(number, 0)
@@ -104,6 +142,8 @@ class PageTree(HTMLParser):
                 self.nodes[node] = xxhash.xxh64_intdigest(own.to_bytes(8, "little"), self.nodes.get(node, 0))
 
     def end_kinds(self, kinds: set[str], limits: set[str]) -> None:
+        if not any(self.tags[kind] for kind in kinds):
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] in limits:
                 return
@@ -122,8 +162,9 @@ class PageTree(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        name, path, dropped = tag, self.open[-1][1] if self.open else "", self.open[-1][3] if self.open else 0
+        name, path, dropped = tag, self.open[-1][1] if self.open else 0, self.open[-1][3] if self.open else 0
         self.count += 1
+        self.tags[tag] += 1
         if tag in INLINE and not attrs:
             self.open.append((tag, path, 0, dropped, 0, self.count))
             return
@@ -131,20 +172,24 @@ class PageTree(HTMLParser):
         label = f"{shown.get('class') or ''} {shown.get('id') or ''} {shown.get('role') or ''}"
         if label != "  ":
             name += "." + re.sub(r"\d+", "0", label)
-        path = f"{path}/{name}"
-        node = xxhash.xxh64_intdigest(path) >> 1
+        path = xxhash.xxh64_intdigest(name, path)
+        node = path >> 1
         if dropped != SURELY and tag not in ("html", "body"):
             if tag in FURNITURE or (tag == "header" and not self.in_main) or (tag not in MAIN and "hidden" in shown):
                 dropped = SURELY
             elif tag not in MAIN and self.count not in self.spared:
-                if node in self.cut and not self.in_main:
+                named = FURNITURE_NAMES.search(label)
+                if node in self.cut and (named or not self.in_main):
                     self.repeated.add(self.count)
                     dropped = DOUBTFUL
-                elif FURNITURE_NAMES.search(label):
+                elif tag == "form" or (OUTRIGHT_NAMES.search(label) if self.in_main else named):
                     dropped = DOUBTFUL
         if tag in MAIN and dropped != SURELY:
             self.has_main = True
-            self.holding.update(element[5] for element in self.open if element[3] == DOUBTFUL)
+            for element in reversed(self.open):  # what is below an element left out is left out too
+                if element[3] != DOUBTFUL or element[5] in self.holding:
+                    break
+                self.holding.add(element[5])
         self.in_main += tag in MAIN
         self.open.append((tag, path, node, dropped, len(self.blocks), self.count))
 
@@ -152,7 +197,7 @@ class PageTree(HTMLParser):
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        if any(element[0] == tag for element in self.open):
+        if self.tags[tag]:
             while self.open[-1][0] != tag:
                 self.end_element()
             self.end_element()
@@ -160,6 +205,9 @@ class PageTree(HTMLParser):
             self.parts.append(" ")
 
     def handle_data(self, data: str) -> None:
+        if self.in_tag:  # a tag with odd marks in it
+            self.handle_starttag(self.lasttag, [])
+            return
         dropped, number = (self.open[-1][3], self.open[-1][5]) if self.open else (0, 0)
         if not dropped:
             self.parts.append(data)
@@ -171,17 +219,15 @@ class PageTree(HTMLParser):
 def style_nodes(pages: DataFrame) -> DataFrame:
     """``(host, node, content)``: each node of each page in ``pages (host, html)`` with a hash of the text below it."""
 
-    def nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            hosts, ids, contents = [], [], []
-            for host, html in zip(frame["host"], frame["html"], strict=True):
-                found = PageTree().read(html or "").nodes
-                hosts += [host] * len(found)
-                ids += found
-                contents += found.values()
-            yield pd.DataFrame({"host": hosts, "node": np.array(ids, np.int64), "content": np.array(contents, np.uint64).view(np.int64)})
-
-    return pages.select("host", "html").mapInPandas(nodes, "host string, node long, content long")
+    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [PageTree().read(html.as_py() or "").nodes for html in batch.column(1)]
+            of = np.repeat(np.arange(len(found)), list(map(len, found)))
+            ids = pa.array([node for page in found for node in page], pa.int64())
+            contents = np.array([content for page in found for content in page.values()], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of, pa.int64())), ids, pa.array(contents)], ["host", "node", "content"])
+
+    return pages.select("host", "html").mapInArrow(nodes, "host string, node long, content long")
 
 
 def furniture(nodes: DataFrame) -> DataFrame:

@@ -20,24 +20,31 @@ from minekit.llm.skew import stored
 
 # '=' only pads the end of a value; elsewhere it parts a name from its value.
 RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
-# A private key in its armour is one candidate, whole or cut off; the bounds keep the matcher's stack small.
+# A private key in its armour is one candidate, whole or cut off.  Groups of any length repeat possessively: so the
+# matcher neither goes back into them nor needs a stack that grows with the text.
 ARMOUR = r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 KEY_BODY = (
-    r"(?:[^-]++(?:-(?!----)[^-]*+){0,200}+(?=-----END)|"
-    r"(?:\s|\\[nr]){0,8}[A-Za-z0-9+/=]{16,}+(?:(?:\s|\\[nr]){1,8}[A-Za-z0-9+/=]{16,}+){0,500}+)"
+    r"(?:[^-]++(?:-(?!----)[^-]*+)*+(?=-----END)|"
+    r"(?:\s|\\[nr]){0,8}[A-Za-z0-9+/=]{16,}+(?:(?:\s|\\[nr]){1,8}[A-Za-z0-9+/=]{16,}+)*+)"
 )
 NAMES = (
     r"token(?!i[sz])|secret(?!ar)|passw|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|bearer|credential|signature"
 )
-# The name of a credential up to what is assigned to it; from the word in NAMES on it fits into CONTEXT.
+# The name of a credential up to what is assigned to it; from the word in NAMES on it fits into CONTEXT.  A name begins where
+# a run of its characters does, or where the last match ended, so that each run is looked at once.
 # The first line passes quickly over words to which nothing is assigned.
+PART = r"""[\w+/.\[\]"'-]"""
 NAMED = (
-    r"""(?<![\w+/.-])(?=[\w+/.-][\w+/.\[\]"'-]*+(?:.(?i:key)[\w.\[\]"'-]*+)?[ \t]{0,8}[=:])"""
-    rf"""[\w+/.-]*?(?i:{NAMES})[\w.\[\]"'-]{{0,24}}+[ \t]{{0,8}}(?:=>|:=|=|:)(?!=)[ \t]{{0,8}}(?:(?i:bearer|basic|token)[ \t]{{1,2}})?"""
+    rf"""(?:(?<!{PART})|\G)(?={PART}++(?:.(?i:key){PART}*+)?[ \t]{{0,8}}[=:])"""
+    rf"""{PART}*?(?i:{NAMES})[\w.\[\]"'-]{{0,24}}+[ \t]{{0,8}}(?:=>|:=|=|:)(?!=)[ \t]{{0,8}}(?:(?i:bearer|basic|token)[ \t]{{1,2}})?"""
+)
+QUOTED = "|".join(rf"{q}(?:[^{q}\\\r\n]++|\\[^\r\n])++(?={q})" for q in "\"'`")
+# Without quotes a value ends before white space, a quote or "<", less closing marks, or before the next name=value.
+CLOSING = r",;)\]}.&"
+NEXT = r"(?![,;&][\w.%-]++=)"
+BARE = (
+    rf"""["'`]?[^\s"'`](?:[^\s"'`<{CLOSING}]++|{NEXT}(?<![{CLOSING}])(?=[{CLOSING}]++[^\s"'`<])[{CLOSING}]|{NEXT}(?<=[{CLOSING}])[{CLOSING}])*+"""
 )
-QUOTED = "|".join(rf"{q}(?:[^{q}\\\r\n]{{1,4096}}+|\\[^\r\n]){{1,200}}+(?={q})" for q in "\"'`")
-# Without quotes a value ends before white space, a closing mark or the next name=value.
-BARE = r"""["'`]?[^\s"'`]{1,4096}?(?=[,;)\]}.&]*(?:[\s"'`<]|\z)|[,;&][\w.%-]+=)"""
 CANDIDATE = f"{ARMOUR}{KEY_BODY}|{NAMED}(?:{QUOTED}|{BARE})|{RUN}"
 LEAD = rf"""^(?:{ARMOUR}|{NAMED}["'`]?(?=[\s\S]))"""  # what of a match comes before the value
 CONTEXT = 64  # characters looked at on either side

@@ -1,12 +1,10 @@
 """Assign rows to storage shards by a hierarchical weighted hash tree.
 
-The tree has three levels: regions, racks and shards.  A row starts at the
-root and descends: at each level every child draws an exponential number from a
-hash of the row's key and the child's name, divided by the child's weight, and the
-smallest draw wins.  A child so receives rows in proportion to its weight, the
-weight of a rack or region being the sum of what is below it.  A changed weight
-moves rows only into or out of the subtree that changed: draws of its siblings
-stay as they were.
+The tree has three levels: regions, racks and shards.  For each row every shard draws an exponential number from a
+hash of the row's key and the shard, divided by the shard's weight.  A rack's draw is the smallest of its shards', a region's
+the smallest of its racks'; such a draw falls as if it came from the summed weight.  The row descends to the smallest draw at each level.
+So a shard receives rows in proportion to its weight.  A changed weight moves rows only into or out of the
+shards that changed: all other draws stay as they were, in the same subtree too.
 """
 
 from __future__ import annotations
@@ -24,7 +22,10 @@ Tree = dict[str, dict[str, dict[int, float]]]
 
 
 def even_tree(shards: int) -> Tree:
-    """A tree of equal shards 0, 1, ...: racks of four shards, regions of two racks."""
+    """A tree of equal shards 0, 1, ...: racks of four shards, regions of two racks.
+
+    The tree for one shard more only adds that shard, so that rows move nowhere else.
+    """
     tree: Tree = {}
     for shard in range(shards):
         rack = shard // SHARDS_PER_RACK
@@ -33,54 +34,26 @@ def even_tree(shards: int) -> Tree:
     return tree
 
 
-def with_new_region(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
-    """The tree with one more shard, in a region of its own.
-
-    All older subtrees keep their weights, so rows move only into the new shard.
-    (In an older rack, the rack's and region's weights would grow too, and rows
-    would also move between the shards below them.)
-    """
-    return {**tree, f"region-of-shard{shard}": {f"rack-of-shard{shard}": {shard: weight}}}
-
-
-def _draw(key: Column, child: str, weight: float) -> Column:
-    """An exponential draw with rate ``weight``: -ln(u) / weight, u uniform in (0, 1)."""
-    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(child)), 11)
-    return -F.log((bits + F.lit(0.5)) / F.lit(float(2**53))) / F.lit(weight)
-
-
-def _smallest(draws: list[tuple[Column, Column]]) -> Column:
-    """The value whose draw is smallest."""
-    if len(draws) == 1:
-        return draws[0][1]
-    return F.array_min(F.array(*(F.struct(draw.alias("draw"), value.alias("value")) for draw, value in draws)))["value"]
+def _smallest(draws: list[Column]) -> Column:
+    return draws[0] if len(draws) == 1 else F.least(*draws)
 
 
 def shard_of(key: Column, tree: Tree) -> Column:
-    """The shard that ``key`` descends to.  Children of weight 0 receive nothing."""
-
-    def weigh(racks: dict) -> float:
-        return sum(sum(shards.values()) for shards in racks.values())
-
-    regions = {name: racks for name, racks in tree.items() if weigh(racks) > 0}
+    """The shard that ``key`` descends to.  Shards of weight 0 receive nothing."""
+
+    def draw(shard: int, weight: float) -> Column:
+        """-ln(u) / weight with u uniform in (0, 1), and the shard; of equal draws the smaller shard's is smaller."""
+        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11)
+        return F.struct((-F.log((bits + F.lit(0.5)) / F.lit(float(2**53))) / F.lit(float(weight))).alias("draw"), F.lit(shard).alias("shard"))
+
+    regions = []
+    for racks in tree.values():
+        live = [[draw(shard, weight) for shard, weight in shards.items() if weight > 0] for shards in racks.values()]
+        if any(live):
+            regions.append(_smallest([_smallest(shards) for shards in live if shards]))
     if not regions:
         raise ValueError("the tree has no shard of positive weight")
-
-    def within(racks: dict) -> Column:
-        live = {name: {s: w for s, w in shards.items() if w > 0} for name, shards in racks.items()}
-        live = {name: shards for name, shards in live.items() if shards}
-        rack = _smallest([(_draw(key, name, sum(shards.values())), F.lit(name)) for name, shards in live.items()])
-        result = None
-        for name, shards in live.items():
-            leaf = _smallest([(_draw(key, f"shard{s}", w), F.lit(s)) for s, w in shards.items()])
-            result = F.when(rack == name, leaf) if result is None else result.when(rack == name, leaf)
-        return result
-
-    region = _smallest([(_draw(key, name, weigh(racks)), F.lit(name)) for name, racks in regions.items()])
-    result = None
-    for name, racks in regions.items():
-        result = F.when(region == name, within(racks)) if result is None else result.when(region == name, within(racks))
-    return result
+    return _smallest(regions)["shard"]
 
 
 def assign_shards(docs: DataFrame, tree: Tree, grown: Tree | None = None, key: str = "doc_id") -> DataFrame:

@@ -1,6 +1,9 @@
 """Pages, vectors and shards on small made-up rows."""
 
+import time
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from minekit.llm import neighbours, page_text, sharding, url_filter
 from minekit.llm.url_filter import Rule
@@ -58,11 +61,57 @@ def test_rules_and_distrust(spark):
 
 
 def test_a_new_shard_takes_rows_only_into_itself(spark):
-    tree = sharding.even_tree(24)
     docs = spark.range(6000).withColumnRenamed("id", "doc_id").unionByName(spark.createDataFrame([(None,), (5,)], "doc_id long"))
-    found = sharding.assign_shards(docs, tree, sharding.with_new_region(tree, 24)).toPandas()
+    found = sharding.assign_shards(docs, sharding.even_tree(24), sharding.even_tree(25)).toPandas()
     moved = found[found["shard"] != found["grown_shard"]]
     assert len(found) == 6002 and set(moved["grown_shard"]) == {24} and 150 < len(moved) < 350
     for _, part in found.groupby("shard"):
         assert sorted(part["slot"]) == list(range(len(part))) and 150 < len(part) < 350
-    assert sharding.assign_shards(docs.limit(0), tree).count() == 0
+    assert sharding.assign_shards(docs.limit(0), sharding.even_tree(24)).count() == 0
+
+
+def test_every_shard_count_has_one_placement(spark):
+    keys = spark.range(2000)
+    placed = keys.select(*(sharding.shard_of(F.col("id"), sharding.even_tree(n)).alias(str(n)) for n in range(1, 41))).toPandas()
+    for n in range(1, 40):
+        before, after = placed[str(n)], placed[str(n + 1)]
+        assert set(after[before != after]) == {n}  # and growing is starting with one more
+
+
+def test_a_weight_moves_rows_only_into_its_shard(spark):
+    tree = sharding.even_tree(8)
+    heavier = {**tree, "region0": {**tree["region0"], "rack0": {**tree["region0"]["rack0"], 2: 3.0}}}
+    placed = spark.range(4000).select(sharding.shard_of(F.col("id"), tree).alias("a"), sharding.shard_of(F.col("id"), heavier).alias("b")).toPandas()
+    assert set(placed["b"][placed["a"] != placed["b"]]) == {2}
+    assert 1000 < (placed["b"] == 2).sum() < 1400  # 3 of 10
+
+
+def test_odd_pages_are_read_to_their_end():
+    def text(html):
+        return " ".join(page_text.PageTree().read(html).blocks)
+
+    assert text("<p>a<![foo[ x>b") == text("<p>a<![ x ]]>b") == "ab"
+    assert text("<p>x<!-- x <p>b") == text("<p>x</p") == text("<p>x<div class='b") == "x"
+    assert text("<form action='/'><div><p>The whole page</p></div><input></form>") == "The whole page"
+    assert text("<form><article>The article</article></form><form>Your name?</form>") == "The article"
+    assert text("<article>One<div class=search>two</div><ul id=tags><li>three</ul><div class=comments>Nice</div></article>") == "One two three"
+    deep = 50_000
+    start = time.time()
+    assert text("<div>" * deep + "deep" + "</div>" * deep) == text("<table><td>" * deep + "deep") == "deep"
+    assert text("<!--" * deep) == text("<a x='" * deep) == text("</" * deep) == ""
+    assert time.time() - start < 60
+
+
+def test_batches_without_text_and_empty_tables(spark):
+    schema = "page_id long, url string, html string"
+    for rows in ([(1, None, None)], [(1, "http://a", "")], []):
+        found = page_text.main_text(spark.createDataFrame(rows, schema)).collect()
+        assert [r["text"] for r in found] == [""] * len(rows)
+    assert url_filter.judge_pages(spark.createDataFrame([], schema), [Rule("a.com", "/", "block")]).count() == 0
+
+
+def test_parts_that_repeat_are_left_out_where_their_name_agrees(spark):
+    page = "<article><p>Text of page {n}</p><div class='tags'>News Sport</div><div class='search'>Results of {n}</div></article>"
+    rows = [(n, f"http://a.org/{n}", page.replace("{n}", str(n))) for n in range(20)] * 2
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r["text"] for r in found) == sorted(f"Text of page {n} Results of {n}" for n in range(20) for _ in "ab")
