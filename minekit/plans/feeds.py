@@ -29,12 +29,14 @@ from minekit.sources import lines as src
 from minekit.sources import sinks
 from minekit.sources.tables import load_table
 
+# What the jobs of this module read; their stored state is void when one of these changes.
+TABLES = ["matrix_lines", "basket_lines", "watch_lines", "rating_lines", "rating_files", "films"]
 BASKET_SUPPORT = 1 / 256
 WATCH_SUPPORT = 1 / 64
 
 
 def _run_dir(spark: SparkSession, job: str, data_dir: str, **params) -> str:
-    return workspace.job_dir(spark, job, data=data_dir, **params)
+    return workspace.job_dir(spark, job, TABLES, data=data_dir, **params)
 
 
 def _quarantine(parsed: DataFrame, path: str, **extra) -> None:

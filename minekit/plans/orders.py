@@ -19,12 +19,14 @@ from minekit.operators import matrix as mx
 from minekit.operators import similarity as sim
 from minekit.sources.tables import load_table
 
+# What the jobs of this module read; their stored state is void when one of these changes.
+TABLES = ["customer", "lineitem", "nation", "orders", "part", "supplier"]
 BRAND_SUPPORT = 1 / 64
 MATRIX_FILE = "customer_part"
 
 
 def _run_dir(spark: SparkSession, job: str, data_dir: str, **params) -> str:
-    return workspace.job_dir(spark, job, data=data_dir, **params)
+    return workspace.job_dir(spark, job, TABLES, data=data_dir, **params)
 
 
 def brand_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from minekit.operators import recommend
 from minekit.operators import similarity as sim
 from minekit.sources.tables import load_table
 
+# What the jobs of this module read; their stored state is void when one of these changes.
+TABLES = ["ratings", "members", "films"]
 CURRENT = ["member_id", "film_id", "stars", "rated_at", "rating_id", "n_events"]
 # Cells rated before this instant train the holdout model; later ones test it.
 HOLDOUT_SPLIT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -28,7 +30,7 @@ MATRIX_FILE = "ratings"
 
 
 def _run_dir(spark: SparkSession, job: str, data_dir: str, **params) -> str:
-    return workspace.job_dir(spark, job, data=data_dir, **params)
+    return workspace.job_dir(spark, job, TABLES, data=data_dir, **params)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str, days_per_merge: int = 92)
     starts from the newest complete version and skips merged days, so
     re-applying a batch changes nothing.
     """
-    root = workspace.job_dir(spark, "ratings_upsert", lasting=True, data=data_dir)
+    root = workspace.following_dir(spark, "ratings_upsert", f"{data_dir.rstrip('/')}/ratings.parquet")
     return upsert_daily_batches(_events(spark, data_dir), root, days_per_merge).select(*CURRENT)
 
 

@@ -14,6 +14,7 @@ import json
 import os
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,26 +71,48 @@ def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
-def job_dir(spark: SparkSession, job: str, lasting: bool = False, **identity) -> str:
-    """A folder for one job, keyed by the job name and what it was run on.
-
-    Two runs with the same identity (parameters, library version and the files
-    below the folder ``data``) share the folder, which is what lets a stopped run
-    resume.  When any input file changes, the job starts anew.  A ``lasting``
-    folder follows a growing input instead: it stays the same over new files and library
-    versions, until ``STATE_VERSION`` changes.
-    """
+def _folder(spark: SparkSession, job: str, identity: dict) -> str:
     identity["_tag"] = spark.conf.get(RUN_TAG, "")
-    if lasting:
-        identity["_state"] = STATE_VERSION
-    else:
-        identity["_code"] = CODE_VERSION
-        if "data" in identity:
-            identity["_files"] = input_files(spark, identity["data"])
     digest = hashlib.sha1(json.dumps(identity, sort_keys=True, default=str).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/minekit/{job}/{digest}"
 
 
+def job_dir(spark: SparkSession, job: str, tables: Iterable[str] = (), **identity) -> str:
+    """A folder for one job, keyed by the job name and what it was run on.
+
+    Two runs with the same identity (parameters, library version and the files of ``tables``
+    in the folder ``data``) share the folder, which is what lets a stopped run
+    resume.  When any of these files changes, the job starts anew.
+    """
+    identity["_code"] = CODE_VERSION
+    if "data" in identity:
+        identity["_files"] = [input_files(spark, f"{identity['data'].rstrip('/')}/{table}.parquet") for table in tables]
+    return _folder(spark, job, identity)
+
+
+def following_dir(spark: SparkSession, job: str, path: str) -> str:
+    """A folder for a job that follows the growing table at ``path``.
+
+    It stays the same, over library versions too, while files only come in addition.  Once a file that an earlier
+    run saw has changed or gone, what was merged from it is void, and the job gets a new folder.
+    """
+    root = _folder(spark, job, {"path": path, "_state": STATE_VERSION})
+    files = {tuple(f) for f in input_files(spark, path) if not f[0].rsplit("/", 1)[-1].startswith(("_", "."))}
+    schema = "name string, length long, modified long"
+    number = max(numbered_dirs_any(spark, root, "follows="), default=0)
+    seen: set[tuple[str, int, int]] = set()
+    if number:
+        versions = numbered_dirs(spark, f"{root}/follows={number}/seen", "v=")
+        seen = {tuple(r) for v in versions for r in spark.read.parquet(f"{root}/follows={number}/seen/v={v}").collect()}
+    if not number or seen - files:
+        number, versions, seen = number + 1, [], set()
+    folder = f"{root}/follows={number}"
+    if files - seen or not versions:  # one short row for each new file
+        new = spark.createDataFrame(sorted(files - seen), schema).coalesce(1)
+        write_table(new, f"{folder}/seen/v={max(versions, default=0) + 1}")
+    return folder
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -1,7 +1,11 @@
 """Jobs that keep their results follow their input."""
 
+import datetime as dt
+
+import pytest
+
 from minekit import workspace
-from minekit.plans import feeds
+from minekit.plans import feeds, rentals, streams
 from minekit.sources import sinks
 
 
@@ -18,12 +22,55 @@ def test_a_changed_table_gives_a_new_result(spark, scratch):
     assert [r["items"] for r in feeds.frequent_itemsets_job(spark, scratch, s=0.5).collect()] == [["c"]]
 
 
-def test_a_lasting_folder_stays_while_its_input_grows(spark, scratch):
+def test_stored_state_is_void_only_when_the_tables_of_the_job_change(spark, scratch):
     baskets(spark, scratch, ["a"])
-    lasting, keyed = (workspace.job_dir(spark, "job", lasting=x, data=scratch) for x in (True, False))
+    first = workspace.job_dir(spark, "job", ["basket_lines"], data=scratch)
+    spark.range(3).write.parquet(f"{scratch}/other.parquet")
+    assert workspace.job_dir(spark, "job", ["basket_lines"], data=scratch) == first
     baskets(spark, scratch, ["a", "b"])
-    assert workspace.job_dir(spark, "job", lasting=True, data=scratch) == lasting
-    assert workspace.job_dir(spark, "job", data=scratch) != keyed
+    assert workspace.job_dir(spark, "job", ["basket_lines"], data=scratch) != first
+
+
+def support(spark, folder):
+    return {r["item"]: (r["support"], r["n_baskets"]) for r in streams.stream_item_support(spark, folder).collect()}
+
+
+def test_item_support_follows_a_replaced_and_a_growing_table(spark, scratch):
+    baskets(spark, scratch, ["a,b", "a"])
+    assert support(spark, scratch) == {"a": (2, 2), "b": (1, 2)}
+    baskets(spark, scratch, ["c,d", "c"])
+    assert support(spark, scratch) == {"c": (2, 2), "d": (1, 2)}
+    path = f"{scratch}/basket_lines.parquet"
+    folder = workspace.following_dir(spark, "stream_item_support", path)
+    spark.createDataFrame([("g", 1, "c")], "file string, line_no long, line string").write.mode("append").parquet(path)
+    assert workspace.following_dir(spark, "stream_item_support", path) == folder  # new files cause no restart
+    assert support(spark, scratch) == {"c": (3, 3), "d": (1, 3)}
+
+
+def test_signatures_follow_a_replaced_table(spark, scratch):
+    for line, member in (("U1,3", 1), ("U2,3", 2)):
+        rows = spark.createDataFrame([("f", 1, line)], "file string, line_no long, line string")
+        rows.write.mode("overwrite").parquet(f"{scratch}/watch_lines.parquet")
+        assert [r["id"] for r in streams.stream_member_signatures(spark, scratch).collect()] == [member]
+
+
+@pytest.mark.parametrize("job", [rentals.ratings_upsert, streams.stream_ratings_current])
+def test_current_ratings_follow_a_replaced_and_a_growing_table(spark, scratch, job):
+    def write(members, mode):
+        at = dt.datetime(2024, 1, 1)
+        rows = [(10 * m, m, 5, 4, at, at, "tv") for m in members]
+        schema = "rating_id long, member_id long, film_id long, stars int, rated_at timestamp, ingested_at timestamp, client string"
+        spark.createDataFrame(rows, schema).write.mode(mode).parquet(f"{scratch}/ratings.parquet")
+
+    def members():
+        return sorted(r["member_id"] for r in job(spark, scratch).collect())
+
+    write([1, 2], "overwrite")
+    assert members() == [1, 2]
+    write([1, 3], "overwrite")  # as many rows on the same day
+    assert members() == [1, 3]
+    write([4], "append")
+    assert members() == [1, 3, 4]
 
 
 def test_a_stopped_run_writes_its_text_file_later(spark, scratch, monkeypatch):
