@@ -28,6 +28,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 from tokenizers import Tokenizer
 
 from minekit.llm.words import portions
@@ -136,22 +137,32 @@ def chunk_encoder(spec: str) -> ChunkEncoder:
     return ChunkEncoder(spec)
 
 
-def token_ids(docs: DataFrame, spec: str, end_id: int | None, doc_id: str, text: str) -> DataFrame:
-    """``doc_id, ids``: the token ids of each whole text as unsigned 32-bit integers, little-endian."""
+def with_token_ids(docs: DataFrame, spec: str, end_id: int | None = None, text: str = "text", raw: bool = False) -> DataFrame:
+    """All columns of ``docs`` but the text, and ``ids``: the token ids of each whole text, then ``end_id``.
+
+    ``ids`` is an array of integers, or, if ``raw``, unsigned 32-bit integers, little-endian, in a row.  A column ``ids`` of the input is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(spec)
+    kept = [c for c in docs.columns if c not in (text, "ids")]
+    names = [*kept, "ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(shared.value)
         for batch in batches:
             at = 0
-            for texts in portions(batch.column(1), CHARS_AT_ONCE):
+            for texts in portions(batch.column(len(kept)), CHARS_AT_ONCE):
                 ids, ends = encoder.encode(texts, end_id)
-                offsets = pa.py_buffer((4 * np.r_[0, ends]).astype(np.int32))
-                column = pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), column], ["doc_id", "ids"])
+                offsets = np.r_[0, ends]
+                if raw:
+                    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+                    column = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+                else:
+                    column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(texts)) for c in batch.columns[: len(kept)]), column], names)
                 at += len(texts)
 
-    return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(encode, "doc_id long, ids binary")
+    schema = docs.select(*kept).schema.add("ids", BinaryType() if raw else ArrayType(IntegerType()))
+    return docs.select(*kept, text).mapInArrow(encode, schema)
 
 
 def numbers_in(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +201,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_root(spark)}/minekit/steps/{uuid.uuid4().hex}"
-    token_ids(docs, spec, end_id, doc_id, text).withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    with_token_ids(named, spec, end_id, raw=True).withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     tokens = spark.read.parquet(folder)
     used = vocabulary(tokens)
     table = spark.createDataFrame([(rank, int(i), int(n)) for rank, (i, n) in enumerate(used)], "rank int, id int, n long")
