@@ -90,7 +90,7 @@ def part_nation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_nation_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(i, j, v)``: customer-part matrix times part-nation matrix."""
-    return mx.matmul(customer_part_matrix(spark, data_dir), part_nation_matrix(spark, data_dir))
+    return mx.matmul(customer_part_matrix(spark, data_dir), part_nation_matrix(spark, data_dir), distinct=True)
 
 
 def customer_part_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
