@@ -351,7 +351,7 @@ def uv_decompose(
         lambda u, v: uv_update_rows(cells, u, v, rank),
         lambda u, v: _uv_sweep(_swap(cells), v, u, rank, errors=True),
     )
-    errors = _union_iterations([v.groupBy("file").agg(F.sum("sse").alias("_sse")) for _, v in done])
+    errors = _union_iterations([v for _, v in done]).groupBy("file", "iteration").agg(F.sum("sse").alias("_sse"))
     lines = cells.groupBy("file").agg(F.sum(F.col("n_lines") if "n_lines" in cells.columns else F.lit(1)).alias("_L"))
     trace = errors.join(lines, "file").select(
         "file", "iteration", F.sqrt(F.greatest(F.col("_sse"), F.lit(0.0)) / F.col("_L")).alias("rmse")
@@ -476,15 +476,18 @@ def als(
         lambda u, v: updated(_swap(cells), u, cols, "n_rows"),
     )
     # SSE = sum R^2 - 2 sum R (u_i . v_j) + sum (u_i . v_j)^2: the second sum lies with the columns, the third in the Gram matrices.
-    errors = []
-    for u, v in done:
-        columns = v.groupBy("file").agg(*gram_entries(v, rank), F.sum("cross").alias("_cross"))
-        both = gram(u, rank).alias("u").join(columns.alias("v"), "file")
-        errors.append(both.select("file", (_model_square(rank) - 2 * F.col("_cross")).alias("_rest")))
+    # From all ones, all components stay equal, so one entry of a Gram matrix tells the others.
+    known_rank = 1 if init == "ones" else rank
+    of = ["file", "iteration"]
+    rows_then, columns_then = (_union_iterations(list(side)) for side in zip(*done, strict=True))
+    left = rows_then.groupBy(*of).agg(*gram_entries(rows_then, known_rank)).alias("u")
+    right = columns_then.groupBy(*of).agg(*gram_entries(columns_then, known_rank), F.sum("cross").alias("_cross")).alias("v")
+    square = F.lit(float(rank / known_rank) ** 2) * _model_square(known_rank)
+    errors = left.join(right, of).select(*of, (square - 2 * F.col("_cross")).alias("_rest"))
     squares = cells.groupBy("file").agg(F.sum(F.col("v") * F.col("v")).alias("_r2"))
     known = shape.join(squares, "file", "left")
     sse = F.greatest(F.coalesce("_r2", F.lit(0.0)) + F.col("_rest"), F.lit(0.0))
-    trace = _union_iterations(errors).join(known, "file").select(
+    trace = errors.join(known, "file").select(
         "file", "iteration", F.sqrt(sse / (F.col("n_rows") * F.col("n_cols")).cast("double")).alias("rmse")
     )
     u, v = done[-1]

@@ -85,10 +85,8 @@ def matrix_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = _run_dir(spark, "matrix_product_job", data_dir)
     lines = _matrix_lines(spark, data_dir)
-    parsed = src.parse_matrix_lines(lines)
-    src.rejected_lines(parsed).join(lines.select("file", "line_no", "matrix"), ["file", "line_no"]).write.mode(
-        "overwrite"
-    ).parquet(f"{run}/quarantine")
+    sides = [src.rejected_lines(src.parse_matrix_lines(lines.where(F.col("matrix") == m))).withColumn("matrix", F.lit(m)) for m in ("a", "b")]
+    sides[0].union(sides[1]).write.mode("overwrite").parquet(f"{run}/quarantine")
     product = mx.matmul(src.read_matrix(lines, "a"), src.read_matrix(lines, "b"))
     stored = workspace.write_table(product, f"{run}/product")
     sinks.write_matrix(stored, f"{run}/output", mode="overwrite")
