@@ -47,6 +47,8 @@ from minekit.functions.arrays import dot
 
 # Ids generated per task when a declared shape is expanded into rows.
 IDS_PER_TASK = 1 << 20
+# Rows whose predictions for all columns one task makes.
+ROWS_PER_BLOCK = 1_000
 # Rows that exist once per problem are broadcast for up to so many problems.
 BROADCAST_PROBLEMS = 10_000
 
@@ -122,24 +124,21 @@ def predict(cells: DataFrame, u: DataFrame, v: DataFrame) -> DataFrame:
     return joined.select("file", "i", "j", dot(F.col("_u"), F.col("_v")).alias("prediction"))
 
 
-def predict_all(u: DataFrame, v: DataFrame, blocks: int = 64) -> DataFrame:
+def predict_all(u: DataFrame, v: DataFrame, blocks: int | None = None) -> DataFrame:
     """``(file, i, j, prediction)`` for every cell of every problem.
 
     The output is ``n*m`` rows per problem by definition.  Rows of ``U`` are
     hashed into ``blocks`` groups and every column factor is sent to each
     group, so the product is spread over ``blocks`` tasks per problem
-    instead of one.
+    instead of one.  Without ``blocks`` there is one for each ``ROWS_PER_BLOCK`` rows of ``U``.
     """
-    uu = u.select(
-        "file", F.col("id").alias("i"), F.col("features").alias("_u"), F.pmod(F.col("id"), F.lit(blocks)).alias("_b")
-    )
-    vv = v.select(
-        "file",
-        F.col("id").alias("j"),
-        F.col("features").alias("_v"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("bigint").alias("_b"),
-    )
-    joined = uu.join(vv, ["file", "_b"])
+    if blocks is None:
+        blocks = max(1, -(-u.count() // ROWS_PER_BLOCK))
+    uu = u.select("file", F.col("id").alias("i"), F.col("features").alias("_u"), F.pmod(F.col("id"), F.lit(blocks)).cast("int").alias("_b"))
+    vv = v.select("file", F.col("id").alias("j"), F.col("features").alias("_v"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_b"))
+    # A fixed number of partitions: the few bytes of a block stand for many cells.
+    parts = max(blocks, int(u.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    joined = uu.repartition(parts, "file", "_b").join(vv, ["file", "_b"])
     return joined.select("file", "i", "j", dot(F.col("_u"), F.col("_v")).alias("prediction"))
 
 

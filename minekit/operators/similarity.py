@@ -16,8 +16,8 @@ when some band's slices are equal.  The pairs of a bucket are produced by
 :func:`minekit.operators.pairs.pairs_sharing_key`, which splits hot
 buckets over many tasks.  In the fused search each pair is kept only in
 the first band it shares, which replaces a ``distinct`` shuffle by a
-filter, and the item sets ride along so the exact Jaccard is computed
-right after the join.  Ranking uses ``row_number() <= k`` per id, which
+filter.  The item sets join last, and only pairs whose sizes allow a place
+among the best are compared.  Ranking uses ``row_number() <= k`` per id, which
 Spark executes with a partial per-task limit before the shuffle.
 """
 
@@ -33,6 +33,8 @@ from minekit.workspace import stored
 
 # The fixed family: h_k(x) = (A*x + B*k) mod P for hash position k.
 FIXED_A, FIXED_B, FIXED_P = 3, 13, 100
+# Sets from which on it pays to rule out some candidate pairs by their sizes before any are compared.
+BOUNDED_SETS = 100_000
 
 
 def _fixed_family(residues: Column, num_hashes: int) -> Column:
@@ -153,37 +155,50 @@ def scored_candidates(
     family: str = "mod100",
     seed: int = 0,
     block_rows: int = BLOCK_ROWS,
-    carry_items: bool = True,
+    k: int | None = None,
 ) -> DataFrame:
     """Candidate pairs of banded search with their exact Jaccard: ``(a, b, jaccard)``.
 
-    Signatures, bands and pairs in one plan.  Each bucket row carries the
-    signature; a pair is emitted only in the first band where it collides
+    Sets and signatures are stored once.  Each bucket row carries the
+    signature, but not the items; a pair is emitted only in the first band where it collides
     (earlier bands are compared inside the row), so no ``distinct`` is
-    needed.  With ``carry_items`` the sets ride along and the Jaccard is
-    computed on the joined row; without it (for large sets, which would be
-    copied once per band) the pairs are joined back to the sets instead.
+    needed.  The pairs that are left meet their items last.
+
+    With ``k``, only pairs that can be among the ``k`` best of either side are compared (see :func:`_within_reach`).
     """
     rows = _rows_per_band(num_hashes, bands)
-    signed = with_signature(
-        spread(sets).select("id", sorted_set(F.col("items")).alias("items")), num_hashes, family, seed
-    )
-    carried = ["items", "signature"] if carry_items else ["signature"]
+    signed = with_signature(spread(sets).select("id", sorted_set(F.col("items")).alias("items")), num_hashes, family, seed)
+    signed = stored(signed.withColumn("size", F.size("items")))
     buckets = signed.select(
-        "id",
-        *carried,
-        F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"),
+        "id", "size", "signature", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
     ).withColumn("bucket", _band_slice(F.col("signature"), F.col("band"), rows))
-    pairs = pairs_sharing_key(buckets, ["band", "bucket"], carry=carried, block_rows=block_rows)
+    pairs = pairs_sharing_key(buckets, ["band", "bucket"], carry=["size", "signature"], block_rows=block_rows)
     first_shared = ~F.exists(
         F.sequence(F.lit(0), F.col("band")),
         lambda e: (e < F.col("band"))
         & (_band_slice(F.col("a_signature"), e, rows) == _band_slice(F.col("b_signature"), e, rows)),
     )
-    found = pairs.where(first_shared)
-    if carry_items:
-        return found.select("a", "b", jaccard(F.col("a_items"), F.col("b_items")).alias("jaccard"))
-    return jaccard_similarity(found.select("a", "b"), signed.select("id", "items"))
+    found = pairs.where(first_shared).select("a", "b", "a_size", "b_size")
+    if k is not None and signed.count() > BOUNDED_SETS:
+        found = _within_reach(stored(found), signed, k)
+    return jaccard_similarity(found, signed)
+
+
+def _within_reach(pairs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
+    """The ``pairs (a, b, a_size, b_size)`` that can be among the ``k`` best of ``a`` or of ``b``, and maybe some more.
+
+    The Jaccard of two sets is at most the smaller size divided by the larger.  Each id is first compared with the ``k`` partners
+    for which this bound is highest.  A partner whose bound is below the least of these ``k`` results cannot displace any of them.
+    """
+    ratio = F.least("a_size", "b_size") / F.greatest("a_size", "b_size")
+    bounded = pairs.select("a", "b", F.coalesce(ratio, F.lit(1.0)).alias("bound"))
+    nearest = top_k_neighbors(bounded.withColumnRenamed("bound", "jaccard"), k)
+    tried = jaccard_similarity(nearest.select(F.col("id").alias("a"), F.col("neighbor").alias("b")), sets)
+    least = stored(tried.groupBy("a").agg(F.min("jaccard").alias("least"), F.count("*").alias("n")).where(F.col("n") >= k))
+    both = bounded.join(least.select("a", F.col("least").alias("_a")), "a", "left").join(
+        least.select(F.col("a").alias("b"), F.col("least").alias("_b")), "b", "left"
+    )
+    return both.where((F.col("bound") >= F.coalesce("_a", F.lit(0.0))) | (F.col("bound") >= F.coalesce("_b", F.lit(0.0)))).select("a", "b")
 
 
 def similar_sets(
@@ -201,7 +216,7 @@ def similar_sets(
     highest Jaccard (ties to the smaller id); ids without candidates have
     no row.  Pairs that share no band are never compared.
     """
-    scored = scored_candidates(sets, num_hashes, bands, family, seed, block_rows)
+    scored = scored_candidates(sets, num_hashes, bands, family, seed, block_rows, k)
     chosen = top_k_neighbors(scored, k)
     return chosen.groupBy("id").agg(F.array_sort(F.collect_list("neighbor")).alias("neighbors"))
 
