@@ -11,6 +11,9 @@ Signatures come from one of two hash families:
 * ``"seeded"`` — ``xxhash64`` of the item text with one seed per hash
   position: independent 64-bit hashes for large or non-numeric domains.
 
+For sets kept as postings there is also ``"one_permutation"``, which hashes an item once whatever
+the length of the signature (see :func:`one_permutation_signatures`).
+
 Banding cuts a signature into ``bands`` slices; two sets are candidates
 when some band's slices are equal.  The pairs of a bucket are produced by
 :func:`minekit.operators.pairs.pairs_sharing_key`, which splits hot
@@ -328,6 +331,27 @@ def _item_hashes(item: Column, num_hashes: int, family: str, seed: int) -> Colum
     return F.array(*values)
 
 
+def one_permutation_signatures(postings: DataFrame, num_hashes: int, seed: int = 0) -> DataFrame:
+    """``(id, signature)`` of sets given as postings ``(id, item)``, with one hash for each item.
+
+    The hash puts an item into one of ``num_hashes`` bins, and a position of the signature is the smallest hash in its bin.
+    An empty bin takes the value of another one: each position has its own random order of all bins, and the first
+    one in it that is not empty lends its value.  So two sets agree at a position with a probability of their Jaccard, small sets too.
+    """
+    hashed = F.xxhash64(F.lit(seed).cast("bigint"), "item")
+    bins = postings.select("id", hashed.alias("value")).withColumn("bin", F.pmod("value", F.lit(num_hashes)))
+    least = bins.groupBy("id", "bin").agg(F.min("value").alias("value"))
+    filled = least.groupBy("id").agg(F.collect_list(F.struct("bin", "value")).alias("_filled"))
+
+    def lent(position: Column) -> Column:
+        return F.array_min(F.transform("_filled", lambda b: F.struct(F.xxhash64(position, b["bin"]).alias("order"), b["value"].alias("value"))))["value"]
+
+    positions = F.sequence(F.lit(0).cast("bigint"), F.lit(num_hashes - 1).cast("bigint"))
+    # The array of one map has the map built once for all positions.
+    full = F.transform(F.array(F.map_from_entries("_filled")), lambda own: F.transform(positions, lambda i: F.coalesce(own[i], lent(i))))
+    return filled.select("id", full[0].alias("signature"))
+
+
 def scored_candidates_from_postings(
     postings: DataFrame,
     num_hashes: int = 20,
@@ -356,9 +380,12 @@ def scored_candidates_from_postings(
         raise ValueError(f"unknown count_by {count_by!r}; use 'pair' or 'item'")
     rows = _rows_per_band(num_hashes, bands)
     p = stored(spread(postings.select("id", "item").distinct()))
-    hashed = p.select("id", _item_hashes(F.col("item"), num_hashes, family, seed).alias("_h"))
-    sigs = hashed.groupBy("id").agg(*[F.min(F.col("_h")[h]).alias(f"_m{h}") for h in range(num_hashes)])
-    sigs = sigs.select("id", F.array(*[F.col(f"_m{h}") for h in range(num_hashes)]).alias("signature"))
+    if family == "one_permutation":
+        sigs = stored(one_permutation_signatures(p, num_hashes, seed))
+    else:
+        hashed = p.select("id", _item_hashes(F.col("item"), num_hashes, family, seed).alias("_h"))
+        sigs = hashed.groupBy("id").agg(*[F.min(F.col("_h")[h]).alias(f"_m{h}") for h in range(num_hashes)])
+        sigs = sigs.select("id", F.array(*[F.col(f"_m{h}") for h in range(num_hashes)]).alias("signature"))
     buckets = sigs.select(
         "id", "signature", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
     ).withColumn("bucket", _band_slice(F.col("signature"), F.col("band"), rows))

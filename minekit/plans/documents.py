@@ -11,7 +11,7 @@ from minekit.sources.tables import load_table
 from minekit.workspace import stored
 
 SHINGLE_WORDS = 5
-# 20 bands of 5 seeded hashes: a pair with Jaccard 0.9 collides in some band
+# 20 bands of 5 positions: a pair with Jaccard 0.9 collides in some band
 # with probability above 0.9999, one with Jaccard 0.5 with probability 0.47.
 NUM_HASHES, BANDS = 100, 20
 MIN_JACCARD = 0.8
@@ -25,13 +25,13 @@ def with_shingles(df: DataFrame, text: str = "text", out: str = "shingles", widt
     text has none.  A shingle is its words joined by one space, which is
     unambiguous because words hold no white space.  The words are split in
     their own projection, so the per-shingle lambda reads a column instead
-    of splitting the text again for every shingle.
+    of splitting the text again for every shingle.  Words are taken one by one, as ``slice`` would copy all words each time.
     """
     staged = df.withColumn("_words", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"(?U)\S+"), 0))
     n = F.size("_words")
     windows = F.transform(
         F.sequence(F.lit(0), F.greatest(n - width, F.lit(0))),
-        lambda i: F.array_join(F.slice(F.col("_words"), i + 1, width), " "),
+        lambda i: F.concat_ws(" ", *(F.get("_words", i + j) for j in range(width))),
     )
     shingles = F.when(n == 0, F.array().cast("array<string>")).otherwise(F.array_distinct(windows))
     return staged.withColumn(out, shingles).drop("_words")
@@ -42,23 +42,20 @@ def near_duplicate_documents(
 ) -> DataFrame:
     """``(doc_a, doc_b, jaccard)`` for document pairs whose shingle sets have Jaccard >= ``min_jaccard``.
 
-    Documents with equal sets are searched once, as the smallest of their ids.  Their sets are
-    kept as postings ``(id, shingle)``.  Pairs are found by seeded MinHash banding
-    (signatures are per-position minimum aggregates over the postings) and
-    confirmed with the exact Jaccard of the shingle sets, counted by a join of
-    the candidate pairs with the postings.
+    Shingles are kept as 64-bit hashes.  Documents with equal sets are searched once, as the smallest of their ids.  Their sets are
+    kept as postings ``(id, item)``.  Pairs are found by banded MinHash signatures, for which each shingle is hashed once, and
+    confirmed with the Jaccard of the whole sets, counted by a join of the candidate pairs with the postings.
     """
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    shingled = stored(with_shingles(spread(docs)).select("doc_id", "shingles")).where(F.size("shingles") > 0)
-    # No shingle holds a line break, so joined sets are equal only when the sets are.
-    whole = F.sha2(F.array_join(F.array_sort("shingles"), "\n").cast("binary"), 256)
-    keyed = stored(shingled.select("doc_id", whole.alias("set")))
+    shingles = with_shingles(spread(docs)).select("doc_id", F.array_sort(F.transform("shingles", lambda x: F.xxhash64(x))).alias("shingles"))
+    shingled = stored(shingles).where(F.size("shingles") > 0)
+    keyed = shingled.select("doc_id", F.sha2(F.array_join("shingles", ",").cast("binary"), 256).alias("set"))
     first = keyed.groupBy("set").agg(F.min("doc_id").alias("first"))
     owners = stored(keyed.join(first, "set").select(F.col("doc_id").alias("id"), "first"))
 
     searched = shingled.join(owners.where("id = first").select(F.col("id").alias("doc_id")), "doc_id")
     postings = searched.select(F.col("doc_id").alias("id"), F.explode("shingles").alias("item"))
-    scored = sim.scored_candidates_from_postings(postings, NUM_HASHES, BANDS, "seeded", seed)
+    scored = sim.scored_candidates_from_postings(postings, NUM_HASHES, BANDS, "one_permutation", seed)
     near = scored.where(F.col("jaccard") >= F.lit(min_jaccard))
     different = near.join(owners.toDF("_x", "a"), "a").join(owners.toDF("_y", "b"), "b")
     equal = pairs_sharing_key(owners, ["first"])
