@@ -51,8 +51,11 @@ CONTEXT = 64  # characters looked at on either side
 NEARBY = 32  # pieces of text on either side that surely hold so many characters
 MAX_LABELLED = 20_000
 TREES, DEPTH = 30, 6
+SEEN = "0.6"  # share of the features each split may choose from: with few, many trees would judge by the look of a value alone
 CREDENTIAL = f"(?i)({NAMES})"
 ASSIGNED = CREDENTIAL + r"""[\w.\[\]"'-]*\s*(=>|:=|=|:)\s*((bearer|basic|token)\s+)?["'`]?$"""
+# "the token is ...", "--token ...": the name right before a value, without a sign.  This counts for long random values only.
+SPOKEN = CREDENTIAL + r"""[\w-]*\s+((key|is|was|->)\s+){0,2}["'`]?$"""
 LONG = 16  # from this length on a value stands for itself wherever it occurs
 # Assigned without quotes: literals, types, calls and references to where the value is kept.
 REFERENCE = (
@@ -123,6 +126,12 @@ def _known() -> Column:
     return F.col("value").rlike(KNOWN) | (F.col("before").rlike(f"{ARMOUR}$") & F.col("value").rlike("[A-Za-z0-9+/=]{16}"))
 
 
+def _assigned() -> Column:
+    """Whether the name of a credential says that the value is one."""
+    value, before = F.col("value"), F.col("before")
+    return before.rlike(ASSIGNED) | (before.rlike(SPOKEN) & value.rlike(RANDOM) & (F.length("value") >= LONG))
+
+
 def _plain() -> Column:
     """Whether the value stands without quotes and is a word of running text, a literal or a reference."""
     prose = F.col("value").rlike("^[A-Za-z][a-z]*$") & F.col("after").rlike("^[,.]? [a-z]+([ ,.]|$)")
@@ -143,7 +152,7 @@ def features() -> dict[str, Column]:
         "hexadecimal": value.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double"),
         "words": _share(F.lower(value), "|".join(sorted(COMMON_WORDS, key=len, reverse=True))),
         "known": _known().cast("double"),
-        "assigned": F.col("before").rlike(ASSIGNED).cast("double"),
+        "assigned": _assigned().cast("double"),
         "plain": _plain().cast("double"),
         "credential": around.rlike(CREDENTIAL).cast("double"),
         "harmless": around.rlike(HARMLESS).cast("double"),
@@ -161,7 +170,7 @@ def label_clear_findings(found: DataFrame) -> DataFrame:
     word or number with one.  People's verdicts on findings are better where there are any.
     """
     value, around = F.col("value"), F.concat_ws(" ", "before", "after")
-    assigned, letters = F.col("before").rlike(ASSIGNED), value.rlike("[A-Za-z]")
+    assigned, letters = _assigned(), value.rlike("[A-Za-z]")
     quoted_key = F.col("before").rlike("[\"'`]$") & value.rlike(f"^[A-Za-z]{{{LONG},}}$") & (features()["words"] < 0.5)
     secret = (_known() | (assigned & ~_plain() & ((letters & value.rlike("[0-9]")) | quoted_key))) & ~around.rlike(HARMLESS)
     usual = ~_known() & ~around.rlike(CREDENTIAL) & (value.rlike(UUID) | ~value.rlike(RANDOM))
@@ -169,6 +178,15 @@ def label_clear_findings(found: DataFrame) -> DataFrame:
     return found.withColumn("label", clear).where("label is not null")
 
 
+def without_names(labelled: DataFrame) -> DataFrame:
+    """The secrets of ``labelled`` that only their surroundings give away, as harmless strings with nothing around them.
+
+    Next to the secrets themselves they teach that a random look alone is no evidence: digests and identifiers have it too.
+    """
+    bare = {"before": F.lit(""), "after": F.lit(""), "label": F.lit(0.0)}
+    return labelled.where((F.col("label") == 1) & ~_known()).withColumns(bare).select(labelled.columns)
+
+
 def judge_findings(found: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``found`` plus ``score``, how likely each candidate is a secret, and ``secret`` (score of 0.5 or more).
 
@@ -186,7 +204,7 @@ def judge_findings(found: DataFrame, labelled: DataFrame, max_labelled: int = MA
     train = assembler.transform(sample.toDF("label", *(f"_{n}" for n in inputs)))
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction",
-        numTrees=TREES, maxDepth=DEPTH, seed=8,
+        numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy=SEEN, seed=8,
     ).fit(train)
     judged = forest.transform(assembler.transform(found.withColumns({f"_{n}": c for n, c in inputs.items()})))
     score = vector_to_array("_probability")[1]
@@ -200,7 +218,10 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str = "doc_
     learns from the candidates that rules can settle.
     """
     found = stored(candidates(docs, doc_id, text, path))
-    return judge_findings(found, label_clear_findings(found) if labelled is None else labelled)
+    if labelled is None:
+        clear = label_clear_findings(found)
+        labelled = clear.union(without_names(clear))
+    return judge_findings(found, labelled)
 
 
 def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
