@@ -261,7 +261,7 @@ def watch_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_top_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """``(id, neighbor, jaccard, rank)``: each member's ``k`` best candidates."""
-    return sim.top_k_neighbors(watch_pair_similarity(spark, data_dir), k)
+    return sim.top_k_neighbors(sim.scored_candidates(_watch_sets(spark, data_dir), 20, 5, "mod100", k=k), k)
 
 
 def watch_similar_sets(spark: SparkSession, data_dir: str) -> DataFrame:
