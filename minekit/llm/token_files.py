@@ -44,6 +44,7 @@ SEPARATORS = regex.compile(r"[\x1C-\x1F]")  # white space for Arrow, but not for
 LETTER_MARK = r"(\pL)([!-&(-/:-@\[-`{-~])"  # a mark other than an apostrophe after a letter
 BETWEEN = "\x01"  # has one id and stands between chunks that are encoded together
 CHUNKS_TOGETHER = 500
+JOINED_AT_ONCE = 20  # what the tokenizer returns takes far more room than the ids taken from it
 # Row c: how many bytes the four numbers under control byte c have, and which of 4 x 4 bytes these are.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 PLACES = (np.arange(4) < SIZES[:, :, None]).reshape(256, 16)
@@ -82,7 +83,7 @@ class ChunkEncoder:
 
     def empty(self) -> None:
         self.numbers: dict[str, int] = {}  # chunk i has ids[ends[i - 1]:ends[i]]
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(0, np.int32)
 
     def chunks(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """What stands between white space in all texts, special tokens apart, and how many such chunks each text has."""
@@ -97,6 +98,9 @@ class ChunkEncoder:
             split = pc.utf8_split_whitespace(parted)
         return split.flatten(), split.value_lengths().to_numpy()
 
+    def encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
     def look_up(self, chunks: list[str]) -> np.ndarray:
         """The number of each chunk in the store."""
         if len(self.numbers) > CHUNKS_KEPT:
@@ -106,26 +110,30 @@ class ChunkEncoder:
         if odd:
             new = [c for c in new if BETWEEN not in c]
         joined = [f" {BETWEEN} ".join([*new[i : i + CHUNKS_TOGETHER], ""]) for i in range(0, len(new), CHUNKS_TOGETHER)]
-        found = [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(joined, add_special_tokens=False)]
+        found = [ids for i in range(0, len(joined), JOINED_AT_ONCE) for ids in self.encoded(joined[i : i + JOINED_AT_ONCE])]
         ids = np.concatenate([np.zeros(0, np.uint32), *found])
         last = np.flatnonzero(ids == self.between)
         sizes = [np.diff(last, prepend=-1) - 1]
-        alone = [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(odd, add_special_tokens=False)]
+        alone = self.encoded(odd)
         sizes.append(np.array([len(a) for a in alone], np.int64))
         self.numbers.update(zip(new + odd, range(len(self.numbers), len(self.numbers) + len(new) + len(odd)), strict=True))
-        self.ends = np.concatenate([self.ends, np.cumsum(np.concatenate(sizes)) + len(self.ids)])
+        self.ends = np.concatenate([self.ends, (np.cumsum(np.concatenate(sizes)) + len(self.ids)).astype(np.int32)])
         self.ids = np.concatenate([self.ids, np.delete(ids, last), *alone])
-        return np.fromiter(map(self.numbers.__getitem__, chunks), np.int64, len(chunks))
+        return np.fromiter(map(self.numbers.__getitem__, chunks), np.int32, len(chunks))
 
     def encode(self, texts: list[str], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each text, and where each text ends."""
         chunks, per_text = self.chunks(texts)
         coded = chunks.dictionary_encode()
         number = self.look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        begins = np.r_[0, self.ends][number]
+        del chunks, coded
+        begins = np.r_[np.int32(0), self.ends][number]
         lengths = self.ends[number] - begins
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(begins - (ends - lengths), lengths) + np.arange(lengths.sum())]
+        ends = np.cumsum(lengths, dtype=np.int64)
+        # Places and ids are by far the longest arrays here: 32 bits do for the places in the store, and one array holds them.
+        places = np.repeat((begins - (ends - lengths)).astype(np.int32), lengths)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = self.ids[places]
         text_ends = np.r_[0, ends][np.cumsum(per_text)]
         if end_id is None:
             return ids, text_ends

@@ -42,3 +42,20 @@ def test_an_empty_table_makes_files_without_documents(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(none, bpe.read_tokenizer(os.environ["TOKENIZER_DIR"]), f"{scratch}/tokens")
     assert token_files.read_token_files(spark, f"{scratch}/tokens", digests=True).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_many_new_words_reach_the_tokenizer_in_parts(monkeypatch):
+    encoder = token_files.ChunkEncoder(bpe.read_tokenizer(os.environ["TOKENIZER_DIR"]))
+    library, sizes = encoder.library, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "library", Counted())
+    text = " ".join(f"w{n}" for n in range(30_000))
+    ids, _ = encoder.encode([text])
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 60 and max(sizes) <= 20
