@@ -42,20 +42,20 @@ def near_duplicate_documents(
 ) -> DataFrame:
     """``(doc_a, doc_b, jaccard)`` for document pairs whose shingle sets have Jaccard >= ``min_jaccard``.
 
-    Shingles are kept as 64-bit hashes.  Documents with equal sets are searched once, as the smallest of their ids.  Their sets are
-    kept as postings ``(id, item)``.  Pairs are found by banded MinHash signatures, for which each shingle is hashed once, and
-    confirmed with the Jaccard of the whole sets, counted by a join of the candidate pairs with the postings.
+    Shingles are kept as 64-bit hashes, one array for each document.  Documents with equal sets are searched once, as the smallest
+    of their ids.  Pairs are found by banded MinHash signatures, for which each shingle is hashed once, and
+    confirmed with the Jaccard of the whole sets by the task that gets the sets of a bucket.
     """
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    shingles = with_shingles(spread(docs)).select("doc_id", F.array_sort(F.transform("shingles", lambda x: F.xxhash64(x))).alias("shingles"))
-    shingled = stored(shingles).where(F.size("shingles") > 0)
-    keyed = shingled.select("doc_id", F.sha2(F.array_join("shingles", ",").cast("binary"), 256).alias("set"))
-    first = keyed.groupBy("set").agg(F.min("doc_id").alias("first"))
-    owners = stored(keyed.join(first, "set").select(F.col("doc_id").alias("id"), "first"))
+    hashes = F.array_sort(F.transform("shingles", lambda x: F.xxhash64(x)))
+    # Whole texts are only dealt anew if they would leave cores idle.
+    dealt = docs if docs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism else spread(docs)
+    sets = stored(with_shingles(dealt).select(F.col("doc_id").alias("id"), hashes.alias("items"))).where(F.size("items") > 0)
+    keyed = sets.select("id", F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("set"))
+    first = keyed.groupBy("set").agg(F.min("id").alias("first"))
+    owners = stored(keyed.join(first, "set").select("id", "first"))
 
-    searched = shingled.join(owners.where("id = first").select(F.col("id").alias("doc_id")), "doc_id")
-    postings = searched.select(F.col("doc_id").alias("id"), F.explode("shingles").alias("item"))
-    scored = sim.scored_candidates_from_postings(postings, NUM_HASHES, BANDS, "one_permutation", seed)
+    scored = sim.scored_candidates_of_long_sets(sets, NUM_HASHES, BANDS, seed, only=owners.where("id = first"))
     near = scored.where(F.col("jaccard") >= F.lit(min_jaccard))
     different = near.join(owners.toDF("_x", "a"), "a").join(owners.toDF("_y", "b"), "b")
     equal = pairs_sharing_key(owners, ["first"])
