@@ -91,6 +91,23 @@ def test_stream_restart_applies_only_new_input(spark, scratch):
     assert as_table(got) == brute_current(rows)
 
 
+def rows_written(spark, root, tables):
+    return sum(spark.read.parquet(f"{root}/{table}").count() for table in tables)
+
+
+def made_up_days():
+    """Made-up events: one a day, each of a cell of its own."""
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    return [(n, n, 1, 3, start + dt.timedelta(days=n), start + dt.timedelta(days=n)) for n in range(10)]
+
+
+def test_daily_upsert_does_not_write_all_cells_with_each_merge(spark, scratch):
+    events = spark.createDataFrame(made_up_days(), EVENT_SCHEMA)
+    assert upsert_daily_batches(events, f"{scratch}/upsert", days_per_merge=1).count() == 10
+    # Ten own rows, and seven more where the eighth merge takes in those before it; 55 if all were written each time.
+    assert rows_written(spark, f"{scratch}/upsert", [f"v={n}/table" for n in range(1, 11)]) == 17
+
+
 def test_item_support_stream(spark, scratch):
     lines = ["a,b", "b", "", "a,a,c", "c, a"]
     df = spark.createDataFrame([("f", n + 1, line) for n, line in enumerate(lines)], "file string, line_no bigint, line string")
