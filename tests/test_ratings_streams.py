@@ -108,6 +108,19 @@ def test_daily_upsert_does_not_write_all_cells_with_each_merge(spark, scratch):
     assert rows_written(spark, f"{scratch}/upsert", [f"v={n}/table" for n in range(1, 11)]) == 17
 
 
+def test_stream_does_not_write_all_cells_with_each_batch(spark, scratch):
+    spark.createDataFrame(made_up_days(), EVENT_SCHEMA).repartitionByRange(10, "rating_id").write.parquet(f"{scratch}/log")
+    assert upkeep.current_ratings_stream(spark, f"{scratch}/log", f"{scratch}/stream").count() == 10
+    assert rows_written(spark, f"{scratch}/stream/state", [f"v={n}" for n in range(1, 11)]) == 17
+
+
+def test_a_repeated_delivery_counts_once_in_any_later_batch(spark, scratch):
+    rows = made_up_events(seed=4, n=60)
+    for part in range(3):  # the same events again and again
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(f"{scratch}/log/part={part}")
+    assert as_table(upkeep.current_ratings_stream(spark, f"{scratch}/log", f"{scratch}/stream")) == brute_current(rows)
+
+
 def test_item_support_stream(spark, scratch):
     lines = ["a,b", "b", "", "a,a,c", "c, a"]
     df = spark.createDataFrame([("f", n + 1, line) for n, line in enumerate(lines)], "file string, line_no bigint, line string")
