@@ -37,7 +37,7 @@ from minekit.workspace import checkpoint_root
 IDS_PER_BLOCK = 1 << 20  # a block ends with the document that reaches this size
 IDS_PER_FILE = 1 << 24
 CHUNKS_KEPT = 800_000  # pieces between white space whose ids a worker keeps; beyond that the store is emptied and filled anew
-CHARS_AT_ONCE = 8_000_000
+CHARS_AT_ONCE = 4_000_000
 
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = regex.compile(r"[\x1C-\x1F]")  # white space for Arrow, but not for tokenizers
@@ -168,6 +168,7 @@ def with_token_ids(docs: DataFrame, spec: str, end_id: int | None = None, text:
                     column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*(c.slice(at, len(texts)) for c in batch.columns[: len(kept)]), column], names)
                 at += len(texts)
+            pa.default_memory_pool().release_unused()
 
     schema = docs.select(*kept).schema.add("ids", BinaryType() if raw else ArrayType(IntegerType()))
     return docs.select(*kept, text).mapInArrow(encode, schema)
@@ -220,6 +221,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(ranks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk_encoder.cache_clear()  # all texts are encoded; a worker that lives on would hold its store
         for batch in batches:
             numbers, sizes = numbers_in(batch.column(2))
             ends = np.cumsum(sizes).tolist()
