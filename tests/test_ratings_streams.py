@@ -114,6 +114,13 @@ def test_stream_does_not_write_all_cells_with_each_batch(spark, scratch):
     assert rows_written(spark, f"{scratch}/stream/state", [f"v={n}" for n in range(1, 11)]) == 17
 
 
+def test_signature_stream_does_not_write_all_members_with_each_batch(spark, scratch):
+    lines = [("f", n + 1, f"U{n + 1},3,{n}") for n in range(10)]
+    spark.createDataFrame(lines, "file string, line_no bigint, line string").repartitionByRange(10, "line_no").write.parquet(f"{scratch}/lines")
+    assert upkeep.member_signature_stream(spark, f"{scratch}/lines", f"{scratch}/signed").count() == 10
+    assert rows_written(spark, f"{scratch}/signed/state", [f"v={n}" for n in range(1, 11)]) == 17
+
+
 def test_a_repeated_delivery_counts_once_in_any_later_batch(spark, scratch):
     rows = made_up_events(seed=4, n=60)
     for part in range(3):  # the same events again and again
