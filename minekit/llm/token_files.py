@@ -36,6 +36,8 @@ from minekit.workspace import checkpoint_root
 
 IDS_PER_BLOCK = 1 << 20  # a block ends with the document that reaches this size
 IDS_PER_FILE = 1 << 24
+# Documents of the sample that says where each file begins.
+ROWS_PER_BOUND = 100
 CHUNKS_KEPT = 800_000  # pieces between white space whose ids a worker keeps; beyond that the store is emptied and filled anew
 CHARS_AT_ONCE = 4_000_000
 
@@ -199,6 +201,31 @@ def vocabulary(tokens: DataFrame) -> np.ndarray:
     return rows.sort_values(["n", "id"], ascending=[False, True])[["id", "n"]].to_numpy(np.int64)
 
 
+def _order_keys(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """``_row``, ``doc_id`` and whether it is known: what documents are ordered by, the last one first."""
+    doc = rows.column("doc_id")
+    return np.array([rows.column("_row").to_numpy(), doc.fill_null(0).to_numpy(), doc.is_valid().to_numpy(False)], np.int64)
+
+
+def file_bounds(tokens: DataFrame, files: int) -> np.ndarray:
+    """The order keys of the first document of each file but the first, from a sample of about ``ROWS_PER_BOUND`` documents a file.
+
+    Spark's own range partitioning would pack all ids once more to take its sample.
+    """
+    share = min(1.0, files * ROWS_PER_BOUND / max(1, tokens.count()))
+    keys = _order_keys(tokens.select("doc_id", "_row").sample(share, seed=1).toArrow())
+    keys = keys[:, np.lexsort(keys)]
+    return keys[:, np.arange(1, files) * keys.shape[1] // files] if keys.shape[1] else keys
+
+
+def file_of(rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    """The number of the file for each row: how many bounds are not after it."""
+    order = np.lexsort(np.concatenate([bounds, _order_keys(rows)], axis=1))
+    file = np.empty(len(order), np.int32)
+    file[order] = np.cumsum(order < bounds.shape[1])
+    return file[bounds.shape[1] :]
+
+
 def write_token_files(
     docs: DataFrame, spec: str, path: str, end_id: int | None = None, doc_id: str = "doc_id", text: str = "text", ids_per_file: int = IDS_PER_FILE
 ) -> None:
@@ -219,6 +246,8 @@ def write_token_files(
     ranks = np.zeros(used[:, 0].max(initial=0) + 1, np.uint32)
     ranks[used[:, 0]] = np.arange(len(used))
     shared = spark.sparkContext.broadcast(ranks)
+    files = max(1, -(-int(used[:, 1].sum()) // ids_per_file))
+    bounds = file_bounds(tokens, files)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk_encoder.cache_clear()  # all texts are encoded; a worker that lives on would hold its store
@@ -226,7 +255,8 @@ def write_token_files(
             numbers, sizes = numbers_in(batch.column(2))
             ends = np.cumsum(sizes).tolist()
             packed = [b"".join(pack_numbers(part)) for part in np.split(shared.value[numbers], ends[:-1])] if ends else []
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "_row", "n", "packed"])
+            columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(packed, pa.binary()), pa.array(file_of(batch, bounds))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "_row", "n", "packed", "_file"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId() << 32
@@ -249,9 +279,8 @@ def write_token_files(
         if heads:
             yield block()
 
-    files = max(1, -(-int(used[:, 1].sum()) // ids_per_file))
-    rows = tokens.select("doc_id", "_row", "ids").mapInArrow(pack, "doc_id long, _row long, n long, packed binary")
-    ordered = rows.repartitionByRange(files, "doc_id", "_row").sortWithinPartitions("doc_id", "_row").select("doc_id", "n", "packed")
+    rows = tokens.select("doc_id", "_row", "ids").mapInArrow(pack, "doc_id long, _row long, n long, packed binary, _file int")
+    ordered = rows.repartitionById(files, F.col("_file")).sortWithinPartitions("doc_id", "_row").select("doc_id", "n", "packed")
     # The text writer puts out the bytes as they are and a line feed after each block.
     lines = ordered.mapInArrow(blocks, "block binary").select(F.col("block").cast("string"))
     lines.write.option("maxRecordsPerFile", max(1, 2 * ids_per_file // IDS_PER_BLOCK)).text(f"{path}/ids")

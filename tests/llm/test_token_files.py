@@ -59,3 +59,16 @@ def test_many_new_words_reach_the_tokenizer_in_parts(monkeypatch):
     ids, _ = encoder.encode([text])
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
     assert sum(sizes) == 60 and max(sizes) <= 20
+
+
+def test_documents_are_dealt_to_files_by_order_and_evenly(spark, monkeypatch):
+    """Files follow from document ids alone, so that token ids are packed only once."""
+    monkeypatch.setattr(token_files, "ROWS_PER_BOUND", 1000)  # the sample holds all documents
+    ids = [None] * 50 + [7] * 400 + list(range(-275, 275))
+    tokens = spark.createDataFrame([(doc, row) for row, doc in enumerate(ids)], "doc_id long, _row long")
+    bounds = token_files.file_bounds(tokens, 5)
+    (batch,) = tokens.toArrow().combine_chunks().to_batches()
+    files = token_files.file_of(batch, bounds).tolist()
+    in_order = [file for _, file in sorted(zip(((d is not None, d or 0, r) for r, d in enumerate(ids)), files, strict=True))]
+    assert in_order == sorted(in_order)
+    assert [in_order.count(f) for f in range(5)] == [200] * 5
